@@ -33,6 +33,7 @@ from tabloom.functions.columns import (
 )
 from tabloom.operators.aggregate import spec_aggregate, spec_columns
 from tabloom.operators.ranking import exact_median
+from tabloom.operators.splits import stratified_folds
 from tabloom.sources.tables import known_applicants, read_table
 
 KEY = "SK_ID_CURR"
@@ -532,3 +533,16 @@ def previous_category_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     return previous_category_shares_from(
         read_table(spark, base_dir, "previous_application"), known_applicants(spark, base_dir)
     )
+
+
+# ---------------------------------------------------------------------------
+# Folds
+
+
+def stratified_kfold_from(train: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
+    """Five seeded folds of the train applicants that keep the default rate."""
+    return stratified_folds(train.select(KEY, "TARGET"), KEY, "TARGET", k, seed)
+
+
+def stratified_kfold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stratified_kfold_from(read_table(spark, base_dir, "application_train"))
