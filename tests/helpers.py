@@ -19,6 +19,8 @@ def duckdb_over(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, np.generic):
+        v = v.item()
     if v is None or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
