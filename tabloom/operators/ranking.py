@@ -55,8 +55,8 @@ def ordered_running_totals(
     weights = list(weights)
     n_buckets = n_buckets or default_buckets(df)
     if not by:
-        df = df.withColumn("_all", F.lit(0))
-        by = ["_all"]
+        df = df.withColumn("__whole_group", F.lit(0))
+        by = ["__whole_group"]
     keys = by + [order] + tiebreak
     d = df.filter(F.col(order).isNotNull()).groupBy(*keys).agg(
         *[F.sum(w).alias(w) for w in weights]
@@ -97,8 +97,8 @@ def ordered_running_totals(
         ],
         *[f"{w}_total" for w in weights],
     )
-    if "_all" in by:
-        out = out.drop("_all")
+    if "__whole_group" in by:
+        out = out.drop("__whole_group")
     return out
 
 

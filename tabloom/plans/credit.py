@@ -546,3 +546,196 @@ def stratified_kfold_from(train: DataFrame, k: int = 5, seed: int = 42) -> DataF
 
 def stratified_kfold(spark: SparkSession, base_dir: str) -> DataFrame:
     return stratified_kfold_from(read_table(spark, base_dir, "application_train"))
+
+
+# ---------------------------------------------------------------------------
+# Feature blocks of the default model
+
+
+PREVIOUS_DAY_COLUMNS = (
+    "DAYS_FIRST_DRAWING",
+    "DAYS_FIRST_DUE",
+    "DAYS_LAST_DUE_1ST_VERSION",
+    "DAYS_LAST_DUE",
+    "DAYS_TERMINATION",
+)
+
+PREVIOUS_SPEC = {
+    "AMT_ANNUITY": ["max", "mean"],
+    "AMT_APPLICATION": ["max", "mean"],
+    "AMT_CREDIT": ["max", "mean"],
+    "APP_CREDIT_PERC": ["max", "mean"],
+    "AMT_DOWN_PAYMENT": ["max", "mean"],
+    "AMT_GOODS_PRICE": ["max", "mean"],
+    "HOUR_APPR_PROCESS_START": ["max", "mean"],
+    "RATE_DOWN_PAYMENT": ["max", "mean"],
+    "DAYS_DECISION": ["max", "mean"],
+    "CNT_PAYMENT": ["mean", "sum"],
+}
+
+
+def share_aggregates(vocabulary: dict[str, list[str]], prefix: str) -> list[Column]:
+    """``avg(c = v)`` per fitted value and NULL, named ``<PREFIX><c>_<v>_MEAN``."""
+    from tabloom.operators.encode import indicator_name
+
+    taken: set[str] = set()
+    out = []
+    for c, values in vocabulary.items():
+        for v in [*values, None]:
+            hit = F.col(c).isNull() if v is None else F.coalesce(F.col(c) == F.lit(v), F.lit(False))
+            out.append(F.avg(hit.cast("double")).alias(f"{prefix}{indicator_name(c, v, taken)}_MEAN"))
+    return out
+
+
+def previous_features_from(previous: DataFrame, known: DataFrame) -> DataFrame:
+    """Earlier applications per applicant: 20 statistics for all, approved and refused
+    applications plus category shares, in ONE grouped aggregation."""
+    from tabloom.operators.aggregate import segment_aggregate
+
+    rows = previous_rows(previous, known).select(
+        "*",
+        ratio("AMT_APPLICATION", "AMT_CREDIT").alias("APP_CREDIT_PERC"),
+    )
+    rows = rows.select(
+        *[null_sentinel(c).alias(c) if c in PREVIOUS_DAY_COLUMNS else F.col(c) for c in rows.columns]
+    )
+    vocab = fit_vocabulary(rows, string_columns(rows))
+    status = F.col("NAME_CONTRACT_STATUS")
+    return segment_aggregate(
+        rows,
+        KEY,
+        PREVIOUS_SPEC,
+        {"PREV_": None, "APPROVED_": status == "Approved", "REFUSED_": status == "Refused"},
+        extra=share_aggregates(vocab, "PREV_"),
+    )
+
+
+BUREAU_SPEC = {
+    "DAYS_CREDIT": ["mean", "var"],
+    "DAYS_CREDIT_ENDDATE": ["mean"],
+    "DAYS_CREDIT_UPDATE": ["mean"],
+    "CREDIT_DAY_OVERDUE": ["mean"],
+    "AMT_CREDIT_MAX_OVERDUE": ["mean"],
+    "AMT_CREDIT_SUM": ["mean", "sum"],
+    "AMT_CREDIT_SUM_DEBT": ["mean", "sum"],
+    "AMT_CREDIT_SUM_OVERDUE": ["mean"],
+    "AMT_CREDIT_SUM_LIMIT": ["mean", "sum"],
+    "AMT_ANNUITY": ["max", "mean"],
+    "CNT_CREDIT_PROLONG": ["sum"],
+    "MONTHS_BALANCE_MIN": ["min"],
+    "MONTHS_BALANCE_MAX": ["max"],
+    "MONTHS_BALANCE_SIZE": ["mean", "sum"],
+}
+
+
+def bureau_features_from(bureau: DataFrame, balance: DataFrame) -> DataFrame:
+    """Monthly balances rolled up per credit, then credits per applicant.
+
+    Two aggregation levels (credit, then applicant), each one shuffle; the
+    applicant level covers all, active and closed credits in one aggregation.
+    """
+    from tabloom.operators.aggregate import segment_aggregate
+
+    bal = clean_tokens(balance)
+    status_vocab = fit_vocabulary(bal, ["STATUS"])
+    per_credit = bal.groupBy("SK_ID_BUREAU").agg(
+        F.min("MONTHS_BALANCE").cast("double").alias("MONTHS_BALANCE_MIN"),
+        F.max("MONTHS_BALANCE").cast("double").alias("MONTHS_BALANCE_MAX"),
+        F.count(F.lit(1)).cast("double").alias("MONTHS_BALANCE_SIZE"),
+        *share_aggregates(status_vocab, ""),
+    )
+    status_cols = [c for c in per_credit.columns if c.startswith("STATUS_")]
+    credits = clean_tokens(bureau).join(per_credit, "SK_ID_BUREAU", "left")
+    vocab = fit_vocabulary(credits, [c for c in string_columns(credits)])
+    active = F.col("CREDIT_ACTIVE")
+    return segment_aggregate(
+        credits,
+        KEY,
+        BUREAU_SPEC,
+        {"BURO_": None, "ACTIVE_": active == "Active", "CLOSED_": active == "Closed"},
+        extra=[*share_aggregates(vocab, "BURO_"), *[F.avg(c).alias(f"BURO_{c}") for c in status_cols]],
+    )
+
+
+def pos_cash_block_from(pos: DataFrame) -> DataFrame:
+    """Point-of-sale statistics plus contract-status shares per applicant."""
+    rows = clean_tokens(pos).withColumn(
+        "DIFF_CTN_INSTALLMENT", F.col("CNT_INSTALMENT_FUTURE") - F.col("CNT_INSTALMENT")
+    )
+    vocab = fit_vocabulary(rows, string_columns(rows))
+    spec = {
+        "MONTHS_BALANCE": ["max", "mean", "size"],
+        "SK_DPD": ["max", "mean"],
+        "SK_DPD_DEF": ["max", "mean"],
+        "DIFF_CTN_INSTALLMENT": ["max", "mean"],
+    }
+    return spec_aggregate(
+        rows, KEY, spec, "POS_", extra=[*share_aggregates(vocab, "POS_"), F.count(F.lit(1)).alias("POS_COUNT")]
+    )
+
+
+def credit_card_features_from(cards: DataFrame) -> DataFrame:
+    """Card balances: one-hot statuses, then max, mean, sum and var of every column."""
+    from tabloom.operators.encode import one_hot
+
+    rows = clean_tokens(cards).drop("SK_ID_PREV")
+    vocab = fit_vocabulary(rows, string_columns(rows))
+    encoded, _ = one_hot(rows, vocab)
+    cols = [c for c in encoded.columns if c != KEY]
+    spec = {c: ["max", "mean", "sum", "var"] for c in cols}
+    return spec_aggregate(encoded, KEY, spec, "CC_", extra=[F.count(F.lit(1)).alias("CC_COUNT")])
+
+
+def encoded_applications(base: DataFrame) -> DataFrame:
+    """Applicant columns and ``NEW_*`` features with strings one-hot encoded."""
+    from tabloom.operators.encode import one_hot
+
+    feats = application_features_from(base).drop("_type", "TARGET")
+    joined = base.join(feats, KEY)
+    strings = [c for c in string_columns(joined) if c != "_type"]
+    vocab = fit_vocabulary(joined, strings)
+    encoded, _ = one_hot(joined, vocab)
+    return encoded
+
+
+def feature_matrix_from(tables: dict[str, DataFrame]) -> DataFrame:
+    """One wide row per applicant: applicant features left-joined with every block.
+
+    Every block is aggregated by ``SK_ID_CURR``, so the left-join chain runs on
+    inputs already hash-partitioned on the join key.
+    """
+    base = application_base_from(tables["application_train"], tables["application_test"])
+    known = base.select(KEY)
+    out = encoded_applications(base)
+    blocks = [
+        bureau_features_from(tables["bureau"], tables["bureau_balance"]),
+        previous_features_from(tables["previous_application"], known),
+        pos_cash_block_from(tables["pos_cash_balance"]),
+        installment_features_from(tables["installments_payments"], known),
+        credit_card_features_from(tables["credit_card_balance"]),
+        open_loan_features_from(tables["previous_application"], tables["installments_payments"], known)
+        .withColumnRenamed("AMT_CREDIT", "AMT_CREDIT_OPEN"),
+    ]
+    for block in blocks:
+        taken = set(out.columns)
+        renamed = block.select(
+            KEY, *[F.col(c).alias(c if c not in taken else f"{c}_BLOCK") for c in block.columns if c != KEY]
+        )
+        out = out.join(renamed, KEY, "left")
+    return out
+
+
+CREDIT_TABLES = (
+    "application_train",
+    "application_test",
+    "previous_application",
+    "bureau",
+    "bureau_balance",
+    "pos_cash_balance",
+    "installments_payments",
+    "credit_card_balance",
+)
+
+
+def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feature_matrix_from({t: read_table(spark, base_dir, t) for t in CREDIT_TABLES})
