@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent
+SQL_DIRS = (Path(__file__).parent, Path(__file__).parent.parent / "streaming")
+
+
+def _sql_files() -> dict[str, Path]:
+    return {p.stem: p for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
 
 
 def reference_sql(name: str) -> str:
-    """The DuckDB statement stored as ``<name>.sql`` beside the jobs."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The DuckDB statement stored as ``<name>.sql`` beside its job."""
+    return _sql_files()[name].read_text()
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+    return sorted(_sql_files())

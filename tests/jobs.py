@@ -1,6 +1,7 @@
 """The jobs that have a DuckDB statement, with the key columns their rows are compared on."""
 
 from tabloom.plans import cars, credit, downloads, runs, selector
+from tabloom.streaming import downloads as streaming_downloads
 
 SQL_JOBS = {
     "installment_features": (credit.installment_features, ["SK_ID_CURR"]),
@@ -48,6 +49,7 @@ SQL_JOBS = {
     "extract_links": (downloads.extract_links, ["fetch_id"]),
     "derive_file_names": (downloads.derive_file_names, ["fetch_id"]),
     "resolve_downloads": (downloads.resolve_downloads, ["fetch_id"]),
+    "download_outcomes_by_hour": (streaming_downloads.download_outcomes_by_hour, ["window_start", "outcome"]),
     "select_missing": (selector.select_missing, ["feature"]),
     "select_single_unique": (selector.select_single_unique, ["feature"]),
     "select_collinear": (selector.select_collinear, ["drop_feature", "corr_feature"]),
