@@ -739,3 +739,17 @@ CREDIT_TABLES = (
 
 def feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return feature_matrix_from({t: read_table(spark, base_dir, t) for t in CREDIT_TABLES})
+
+
+def previous_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return previous_features_from(
+        read_table(spark, base_dir, "previous_application"), known_applicants(spark, base_dir)
+    )
+
+
+def bureau_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bureau_features_from(read_table(spark, base_dir, "bureau"), read_table(spark, base_dir, "bureau_balance"))
+
+
+def credit_card_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return credit_card_features_from(read_table(spark, base_dir, "credit_card_balance"))
