@@ -10,6 +10,7 @@ stay DataFrames and never reach the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.functions import vector_to_array
@@ -35,6 +36,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist()
 
 
+# Fits submitted to the cluster at once. Each fit is a chain of small jobs; running
+# several side by side keeps executors busy between one fit's stages.
+FIT_PARALLELISM = 4
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]], parallelism: int = FIT_PARALLELISM) -> list:
+    """Run independent Spark actions from a thread pool; results in task order."""
+    if parallelism <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 @dataclass
 class FoldResult:
     """Out-of-fold and scoring predictions of one cross-validated estimator."""
@@ -56,19 +70,22 @@ def cross_val_predict(
     fold_col: str = "fold",
     folds: Sequence[int] = (1, 2, 3, 4, 5),
     prediction: Callable[[], Column] | None = None,
+    parallelism: int = FIT_PARALLELISM,
 ) -> FoldResult:
     """Fit one model per fold on the other folds; predict its fold and ``score``.
 
     ``make_estimator(fold)`` returns a fresh estimator; ``prediction`` maps a
     transformed frame to the predicted value (the ``prediction`` column by
     default). Out-of-fold rows get ``(id, fold, prediction)``; scoring rows
-    get the mean over the fold models ``(id, prediction)``.
+    get the mean over the fold models ``(id, prediction)``. Up to
+    ``parallelism`` fold models are fitted at the same time.
     """
     pred = prediction or (lambda: F.col("prediction"))
-    oof_parts, score_parts, models = [], [], []
-    for f in folds:
-        model = make_estimator(f).fit(train.filter(F.col(fold_col) != f))
-        models.append(model)
+    oof_parts, score_parts = [], []
+    models = run_concurrently(
+        [lambda f=f: make_estimator(f).fit(train.filter(F.col(fold_col) != f)) for f in folds], parallelism
+    )
+    for f, model in zip(folds, models):
         held = model.transform(train.filter(F.col(fold_col) == f))
         oof_parts.append(held.select(id_col, F.lit(f).alias(fold_col), pred().cast("double").alias("prediction")))
         if score is not None:
