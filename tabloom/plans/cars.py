@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 from pyspark.ml.feature import RFormula, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabloom.operators import profile
 from tabloom.operators.encode import binary_codes, category_index_long, fit_category_indexers
-from tabloom.operators.models import cross_val_predict, materialize
+from tabloom.operators.models import cross_val_predict, materialize, run_concurrently
 from tabloom.operators.splits import contiguous_fold, holdout_flag, seeded_positions
 from tabloom.sources.cars import CATEGORICAL, NUMERIC, typed_listings
 from tabloom.sources.tables import read_table
@@ -149,16 +150,16 @@ def modelling_frame(typed: DataFrame, k: int = K) -> DataFrame:
     return priced(typed).join(split, ID).join(folds, ID, "left")
 
 
-def cv_ols_formula_from(typed: DataFrame, formula: str = DEFAULT_FORMULA, k: int = K) -> DataFrame:
-    """Five-fold least squares from a formula with ``C()`` categorical terms.
+def cv_ols_on(frame: DataFrame, formula: str = DEFAULT_FORMULA, k: int = K):
+    """Five-fold least squares from a formula over a modelling frame.
 
-    Levels are fixed on all used rows; ``C(x)`` drops the alphabetically first
-    level (``RFormula`` drops the last index, so levels are indexed descending).
+    Rows missing any used column are left out. Levels are fixed on all used
+    rows; ``C(x)`` drops the alphabetically first level (``RFormula`` drops the
+    last index, so levels are indexed descending).
     """
     label, cats, nums = parse_formula(formula)
     used_cols = [label, *cats, *nums]
-    frame = modelling_frame(typed, k).dropna(subset=used_cols)
-    frame = frame.select(
+    frame = frame.dropna(subset=used_cols).select(
         ID, "split", "fold", F.col(label).cast("double").alias("target_value"),
         *[F.col(c).cast("string").alias(c) for c in cats], *[F.col(c).cast("double").alias(c) for c in nums],
     )
@@ -172,18 +173,27 @@ def cv_ols_formula_from(typed: DataFrame, formula: str = DEFAULT_FORMULA, k: int
     design = materialize(rf.fit(frame).transform(frame).select(ID, "split", "fold", "features", "label"))
     train = design.filter(F.col("split") == "train")
     hold = design.filter(F.col("split") == "holdout")
-    result = cross_val_predict(
+    return cross_val_predict(
         train,
         hold,
         lambda f: LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, standardization=False),
         ID,
         folds=list(range(1, k + 1)),
     )
+
+
+def long_predictions(result) -> DataFrame:
+    """``(id, kind, prediction)``: out-of-fold rows, then the fold-mean on the holdout."""
     return result.oof.select(ID, F.lit("oof").alias("kind"), "prediction").unionByName(
         result.scored.select(ID, F.lit("holdout").alias("kind"), "prediction")
     )
 
 
+def cv_ols_formula_from(typed: DataFrame, formula: str = DEFAULT_FORMULA, k: int = K) -> DataFrame:
+    """Five-fold least squares from a formula with ``C()`` categorical terms."""
+    return long_predictions(cv_ols_on(modelling_frame(typed, k), formula, k))
+
+
 def cv_ols_formula(spark: SparkSession, base_dir: str, formula: str = DEFAULT_FORMULA) -> DataFrame:
     return cv_ols_formula_from(typed_listings(spark, base_dir), formula)
 
@@ -192,17 +202,32 @@ def cv_ols_formula(spark: SparkSession, base_dir: str, formula: str = DEFAULT_FO
 MISSING_NUMERIC = -1.0e9
 
 
-def gbt_design(typed: DataFrame, k: int = K) -> tuple[DataFrame, list[str], int]:
-    """Feature vectors for the tree model: indexed categoricals and filled numerics."""
+def gbt_design(typed: DataFrame, k: int = K, binary: bool = False) -> tuple[DataFrame, list[str], int]:
+    """Feature vectors for the tree model: categoricals and filled numerics.
+
+    Categoricals enter as indices (nominal, split by category) or, with
+    ``binary``, as the bits of ``index + 1``, most significant first, each a
+    plain 0/1 column.
+    """
     frame = modelling_frame(typed, k)
     feats_num = [c for c in NUMERIC if c != LABEL]
     model = fit_category_indexers(typed, CATEGORICAL)
     max_levels = max(len(labels) for labels in model.labelsArray) + 1
     indexed = model.transform(frame)
-    cols = [f"{c}_index" for c in CATEGORICAL] + [f"_{c}" for c in feats_num]
+    if binary:
+        cat_cols, cols = [], []
+        for c, labels in zip(CATEGORICAL, model.labelsArray):
+            width = (len(labels) + 1).bit_length()
+            code = F.col(f"{c}_index").cast("int") + 1
+            for b in range(width):
+                cat_cols.append(F.shiftright(code, width - 1 - b).bitwiseAND(1).cast("double").alias(f"{c}_bit{b}"))
+                cols.append(f"{c}_bit{b}")
+    else:
+        cat_cols, cols = [F.col(f"{c}_index") for c in CATEGORICAL], [f"{c}_index" for c in CATEGORICAL]
+    cols = cols + [f"_{c}" for c in feats_num]
     indexed = indexed.select(
         ID, "split", "fold", F.col(LABEL).cast("double").alias("label"),
-        *[f"{c}_index" for c in CATEGORICAL],
+        *cat_cols,
         *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMERIC)).alias(f"_{c}") for c in feats_num],
     )
     design = VectorAssembler(inputCols=cols, outputCol="features").transform(indexed)
@@ -217,12 +242,12 @@ GBT_DEPTH = 3
 GBT_MIN_ROWS_PER_NODE = 5
 
 
-def cv_gbt_regressor_result(typed: DataFrame, k: int = K, max_iter: int = GBT_ITERATIONS, step: float = GBT_STEP):
-    design, cols, max_levels = gbt_design(typed, k)
-    design = materialize(design)
+def cv_gbt_on(design: DataFrame, max_levels: int, k: int = K, max_iter: int = GBT_ITERATIONS,
+              step: float = GBT_STEP, seed: int = SEED):
+    """Five-fold squared-error boosting on a materialized design; fold f uses ``seed + f``."""
     train = design.filter(F.col("split") == "train")
     hold = design.filter(F.col("split") == "holdout")
-    result = cross_val_predict(
+    return cross_val_predict(
         train,
         hold,
         lambda f: GBTRegressor(
@@ -235,20 +260,23 @@ def cv_gbt_regressor_result(typed: DataFrame, k: int = K, max_iter: int = GBT_IT
             minInstancesPerNode=GBT_MIN_ROWS_PER_NODE,
             featureSubsetStrategy="0.8",
             maxBins=max(32, max_levels),
-            seed=SEED + f,
+            seed=seed + f,
         ),
         ID,
         folds=list(range(1, k + 1)),
     )
-    return result, design
+
+
+def cv_gbt_regressor_result(typed: DataFrame, k: int = K, max_iter: int = GBT_ITERATIONS, step: float = GBT_STEP):
+    design, cols, max_levels = gbt_design(typed, k)
+    design = materialize(design)
+    return cv_gbt_on(design, max_levels, k, max_iter, step), design
 
 
 def cv_gbt_regressor_from(typed: DataFrame, k: int = K) -> DataFrame:
     """Five-fold boosted-tree price regressor: out-of-fold and averaged holdout predictions."""
     result, _ = cv_gbt_regressor_result(typed, k)
-    return result.oof.select(ID, F.lit("oof").alias("kind"), "prediction").unionByName(
-        result.scored.select(ID, F.lit("holdout").alias("kind"), "prediction")
-    )
+    return long_predictions(result)
 
 
 def cv_gbt_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -267,3 +295,149 @@ def price_errors(predictions: DataFrame, typed: DataFrame, k: int = K) -> DataFr
         F.sqrt(F.avg(err)).alias("rmse"), F.count(F.lit(1)).alias("n")
     )
     return per_fold.unionByName(pooled)
+
+
+# ---------------------------------------------------------------------------
+# Ensembles
+
+MEMBERS = 15
+# Column pools of the least-squares members: the measurements and categories of
+# the listing table that carry no missing values.
+OLS_NUMERIC_POOL = [
+    "symboling", "wheel_base", "length", "width", "height", "curb_weight", "engine_size", "compression_ratio",
+    "city_mpg", "highway_mpg",
+]
+OLS_CATEGORICAL_POOL = [
+    "make", "fuel_type", "aspiration", "body_style", "drive_wheels", "engine_location", "engine_type",
+    "num_of_cylinders", "fuel_system",
+]
+
+
+def ensemble_plan(members: int = MEMBERS, seed: int = SEED) -> tuple[list[bool], list[str]]:
+    """Seeded member settings: per tree member whether categoricals enter as
+    binary codes, and per least-squares member a formula on 4 of the numeric
+    and 3 of the categorical pool columns."""
+    rng = np.random.RandomState(seed)
+    binary = [bool(rng.rand() < 0.5) for _ in range(members)]
+    formulas = []
+    for _ in range(members):
+        nums = rng.choice(OLS_NUMERIC_POOL, 4, replace=False)
+        cats = rng.choice(OLS_CATEGORICAL_POOL, 3, replace=False)
+        formulas.append(f"{LABEL} ~ " + " + ".join([*(f"C({c})" for c in cats), *nums]))
+    return binary, formulas
+
+
+def price_ensemble_from(typed: DataFrame, members: int = MEMBERS, k: int = K) -> DataFrame:
+    """Out-of-fold and holdout predictions of every ensemble member, in long form.
+
+    Tree member i is the five-fold boosted regressor with seed ``i``, on
+    indexed or binary-coded categoricals by the member's draw; least-squares
+    member i fits its drawn formula. All members share the folds and holdout,
+    the two tree designs are built once, and members are fitted side by side.
+    Columns: ``(listing_id, family, member, kind, prediction)``.
+    """
+    binary, formulas = ensemble_plan(members)
+    designs = {}
+    for flag in sorted(set(binary)):
+        design, _, max_levels = gbt_design(typed, k, binary=flag)
+        designs[flag] = (materialize(design), max_levels)
+    frame = materialize(modelling_frame(typed, k))
+
+    def tree(i: int) -> DataFrame:
+        design, max_levels = designs[binary[i]]
+        return long_predictions(cv_gbt_on(design, max_levels, k, seed=i))
+
+    def ols(i: int) -> DataFrame:
+        return long_predictions(cv_ols_on(frame, formulas[i], k))
+
+    tasks = [lambda i=i: ("tree", i, tree(i)) for i in range(members)]
+    tasks += [lambda i=i: ("ols", i, ols(i)) for i in range(members)]
+    parts = [
+        df.select(ID, F.lit(family).alias("family"), F.lit(i).alias("member"), "kind", "prediction")
+        for family, i, df in run_concurrently(tasks)
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def car_price_ensemble(spark: SparkSession, base_dir: str) -> DataFrame:
+    return price_ensemble_from(typed_listings(spark, base_dir))
+
+
+BLEND_SETS = {"tree": ["tree"], "ols": ["ols"], "all": ["tree", "ols"]}
+
+
+def price_blends_from(members: DataFrame, typed: DataFrame, n_members: int = MEMBERS) -> DataFrame:
+    """Mean blends and least-squares stacks of the ensemble members.
+
+    ``mean_<set>``: the unweighted mean of the set's member predictions, for
+    out-of-fold and holdout rows. ``stack_<set>``: price regressed on the
+    set's out-of-fold member predictions, applied to their holdout predictions
+    (holdout rows only; its fit on the out-of-fold rows is in-sample). Sets:
+    tree, ols, all. Columns: ``(listing_id, method, kind, prediction)``.
+    """
+    members = materialize(members)
+    means = []
+    for name, families in BLEND_SETS.items():
+        means.append(
+            members.filter(F.col("family").isin(*families))
+            .groupBy(ID, "kind")
+            .agg(F.avg("prediction").alias("prediction"))
+            .select(ID, F.lit(f"mean_{name}").alias("method"), "kind", "prediction")
+        )
+    keys = [f"{fam}_{i}" for fam in ("tree", "ols") for i in range(n_members)]
+    wide = (
+        members.withColumn("key", F.concat_ws("_", "family", F.col("member").cast("string")))
+        .groupBy(ID, "kind")
+        .pivot("key", keys)
+        .agg(F.first("prediction"))
+    )
+    labels = priced(typed).select(ID, F.col(LABEL).cast("double").alias("label"))
+    train = materialize(wide.filter(F.col("kind") == "oof").join(labels, ID))
+    hold = wide.filter(F.col("kind") == "holdout")
+    stacks = []
+    for name, families in BLEND_SETS.items():
+        feats = [c for c in keys if c.split("_")[0] in families]
+        fit_rows = VectorAssembler(inputCols=feats, outputCol="features").transform(train.dropna(subset=["label", *feats]))
+        model = LinearRegression(
+            featuresCol="features", labelCol="label", solver="normal", regParam=0.0, standardization=False
+        ).fit(fit_rows)
+        coef = model.coefficients.toArray()
+        fitted = F.lit(float(model.intercept))
+        for c, w in zip(feats, coef):
+            fitted = fitted + F.lit(float(w)) * F.col(c)
+        stacks.append(hold.select(ID, F.lit(f"stack_{name}").alias("method"), "kind", fitted.alias("prediction")))
+    out = means[0]
+    for p in means[1:] + stacks:
+        out = out.unionByName(p)
+    return out
+
+
+def car_price_blend(spark: SparkSession, base_dir: str) -> DataFrame:
+    typed = typed_listings(spark, base_dir)
+    return price_blends_from(price_ensemble_from(typed), typed)
+
+
+def car_price_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """RMSE per fold, pooled out-of-fold and on the holdout for the tree model,
+    the least-squares model and every ensemble blend.
+
+    Columns: ``(model, scope, rmse, n)``; ``scope`` is ``fold_<f>``, ``oof`` or
+    ``holdout``. Stacks have holdout rows only.
+    """
+    typed = typed_listings(spark, base_dir)
+    parts = [
+        price_errors(cv_gbt_regressor_from(typed), typed).select(F.lit("gbt").alias("model"), "*"),
+        price_errors(cv_ols_formula_from(typed), typed).select(F.lit("ols").alias("model"), "*"),
+    ]
+    blends = materialize(price_blends_from(price_ensemble_from(typed), typed))
+    methods = [f"{kind}_{name}" for kind in ("mean", "stack") for name in BLEND_SETS]
+    for m in methods:
+        rows = blends.filter(F.col("method") == m).select(ID, "kind", "prediction")
+        parts.append(price_errors(rows, typed).select(F.lit(m).alias("model"), "*"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -119,3 +119,45 @@ def test_default_model_scores_each_train_applicant_once(spark, data_root):
     assert sorted(run.test.toPandas().SK_ID_CURR) == sorted(test_ids)
     imp = run.importances.toPandas()
     assert set(imp.fold) == {1, 2, 3, 4, 5}
+
+
+def test_ensemble_plan_draws_distinct_pool_columns():
+    binary, formulas = cars.ensemble_plan(15)
+    assert len(binary) == len(formulas) == 15
+    for f in formulas:
+        label, cats, nums = cars.parse_formula(f)
+        assert label == "price"
+        assert len(set(cats)) == 3 and set(cats) <= set(cars.OLS_CATEGORICAL_POOL)
+        assert len(set(nums)) == 4 and set(nums) <= set(cars.OLS_NUMERIC_POOL)
+    assert cars.ensemble_plan(15) == (binary, formulas)
+
+
+def test_price_blends_match_pandas_means_and_numpy_stacks(spark, sf01):
+    typed = cars.typed_listings(spark, sf01)
+    members_df = cars.price_ensemble_from(typed, members=3)
+    members = members_df.toPandas()
+    got = cars.price_blends_from(members_df, typed, n_members=3).toPandas()
+    priced = typed.toPandas().dropna(subset=["price"]).set_index("listing_id").price.astype(float)
+    assert set(zip(members.family, members.member)) == {(f, i) for f in ("tree", "ols") for i in range(3)}
+    assert not members.duplicated(["listing_id", "family", "member", "kind"]).any()
+    trees = members[members.family == "tree"]
+    assert set(trees.listing_id) == set(priced.index)
+    for name, fams in cars.BLEND_SETS.items():
+        part = members[members.family.isin(fams)]
+        expected = part.groupby(["listing_id", "kind"]).prediction.mean()
+        mine = got[got.method == f"mean_{name}"].set_index(["listing_id", "kind"]).prediction
+        assert len(mine) == len(expected)
+        np.testing.assert_allclose(mine.loc[expected.index].values, expected.values, rtol=1e-9)
+        part = part.assign(key=part.family + "_" + part.member.astype(str))
+        wide = part.pivot_table(index=["listing_id", "kind"], columns="key", values="prediction", aggfunc="first")
+        oof = wide.xs("oof", level="kind").join(priced.rename("label")).dropna()
+        feats = sorted(c for c in wide.columns)
+        x = np.column_stack([np.ones(len(oof)), oof[feats].values])
+        beta = np.linalg.lstsq(x, oof.label.values, rcond=None)[0]
+        hold = wide.xs("holdout", level="kind")
+        exp_hold = pd.Series(beta[0] + hold[feats].values @ beta[1:], index=hold.index)
+        mine = got[got.method == f"stack_{name}"].set_index("listing_id").prediction
+        assert set(got[got.method == f"stack_{name}"].kind) == {"holdout"}
+        np.testing.assert_allclose(mine.loc[exp_hold.index].values, exp_hold.values, rtol=1e-4)
+    errs = cars.price_errors(got[got.method == "stack_all"].pipe(spark.createDataFrame), typed).toPandas()
+    assert list(errs.scope) == ["holdout"]
