@@ -301,6 +301,8 @@ def price_errors(predictions: DataFrame, typed: DataFrame, k: int = K) -> DataFr
 # Ensembles
 
 MEMBERS = 15
+# Members fitted at once; each also fits its folds side by side.
+MEMBER_PARALLELISM = 4
 # Column pools of the least-squares members: the measurements and categories of
 # the listing table that carry no missing values.
 OLS_NUMERIC_POOL = [
@@ -327,7 +329,7 @@ def ensemble_plan(members: int = MEMBERS, seed: int = SEED) -> tuple[list[bool],
     return binary, formulas
 
 
-def price_ensemble_from(typed: DataFrame, members: int = MEMBERS, k: int = K) -> DataFrame:
+def price_ensemble_from(typed: DataFrame, members: int = MEMBERS, k: int = K, parallelism: int = MEMBER_PARALLELISM) -> DataFrame:
     """Out-of-fold and holdout predictions of every ensemble member, in long form.
 
     Tree member i is the five-fold boosted regressor with seed ``i``, on
@@ -354,7 +356,7 @@ def price_ensemble_from(typed: DataFrame, members: int = MEMBERS, k: int = K) ->
     tasks += [lambda i=i: ("ols", i, ols(i)) for i in range(members)]
     parts = [
         df.select(ID, F.lit(family).alias("family"), F.lit(i).alias("member"), "kind", "prediction")
-        for family, i, df in run_concurrently(tasks)
+        for family, i, df in run_concurrently(tasks, parallelism)
     ]
     out = parts[0]
     for p in parts[1:]:
