@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tabloom.plans import cars, default_model, runs, selector
+from tabloom.plans import cars, credit, default_model, runs, selector
 from tabloom.plans.credit import CREDIT_TABLES
 from tabloom.sources.predictions import read_csv_folders
 from tabloom.sources.tables import read_table
@@ -119,6 +119,11 @@ def test_default_model_scores_each_train_applicant_once(spark, data_root):
     assert sorted(run.test.toPandas().SK_ID_CURR) == sorted(test_ids)
     imp = run.importances.toPandas()
     assert set(imp.fold) == {1, 2, 3, 4, 5}
+    features = [c for c in credit.feature_matrix_from(tables).columns if c not in ("SK_ID_CURR", "TARGET", "_type")]
+    for _, part in imp.groupby("fold"):
+        assert sorted(part.feature) == sorted(features)
+        assert (part.importance >= 0).all()
+        assert part.importance.sum() == pytest.approx(1.0, abs=1e-9)
 
 
 def test_ensemble_plan_draws_distinct_pool_columns():
