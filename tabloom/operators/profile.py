@@ -99,35 +99,34 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 100) -> DataFra
 def kernel_density(df: DataFrame, column: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density on a regular grid, Scott bandwidth ``s * n^(-1/5)``.
 
-    The grid spans ``min - 3h .. max + 3h``. Each value adds its kernel to the
-    fixed grid (``points`` partial sums per row, combined map-side), so the cost
-    is linear in rows. Density is NULL when fewer than two values or ``s = 0``.
+    The grid spans ``min - 3h .. max + 3h``. A first aggregation gives the
+    count, deviation and range (one row, brought to the driver as five
+    numbers); a second holds one kernel sum per grid point, so every value is
+    read once, rows are never multiplied by the grid, and each partition
+    ships a single row of partial sums. Density is NULL when fewer than two
+    values or ``s = 0``.
     """
     vals = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    stats = vals.agg(
+    st = vals.agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"), F.min("v").alias("mn"), F.max("v").alias("mx")
-    ).withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    stats = stats.withColumns(
-        {
-            "lo": F.col("mn") - 3 * F.coalesce(F.col("h"), F.lit(0.0)),
-            "step": (F.col("mx") - F.col("mn") + 6 * F.coalesce(F.col("h"), F.lit(0.0))) / (points - 1),
-            "_one": F.lit(1),
-        }
-    )
-    grid = stats.select("_one", "lo", "step", "n", "s", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    grid = grid.withColumn("x", F.col("lo") + F.col("point") * F.col("step"))
-    usable = (F.col("n") >= 2) & (F.col("s") > 0)
-    contrib = (
-        vals.withColumn("_one", F.lit(1))
-        .join(F.broadcast(grid.select("_one", "point", "x", "h", "n", "s")), "_one")
-        .filter(usable)
-        .select("point", F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2).alias("k"))
-        .groupBy("point")
-        .agg(F.sum("k").alias("ksum"))
-    )
-    norm = F.col("h") * F.lit(math.sqrt(2 * math.pi)) * F.col("n")
-    return grid.join(contrib, "point", "left").select(
-        F.col("point").cast("int"), "x", F.when(usable, F.coalesce("ksum", F.lit(0.0)) / norm).alias("density")
+    ).first()
+    n, s, mn, mx = st["n"], st["s"], st["mn"], st["mx"]
+    h = s * n ** -0.2 if s is not None else None
+    lo = mn - 3 * (h or 0.0) if mn is not None else None
+    step = (mx - mn + 6 * (h or 0.0)) / (points - 1) if mn is not None else None
+    point = F.col("point")
+    x = F.lit(lo).cast("double") + point * F.lit(step).cast("double")
+    if n < 2 or not s:
+        return df.sparkSession.range(points).select(
+            F.col("id").cast("int").alias("point"),
+            (F.lit(lo).cast("double") + F.col("id") * F.lit(step).cast("double")).alias("x"),
+            F.lit(None).cast("double").alias("density"),
+        )
+    v = F.col("v")
+    sums = vals.agg(*[F.sum(F.exp(-F.pow((F.lit(lo + i * step) - v) / F.lit(h), 2) / 2)).alias(f"k{i}") for i in range(points)])
+    norm = h * math.sqrt(2 * math.pi) * n
+    return sums.select(F.posexplode(F.array(*[F.col(f"k{i}") for i in range(points)])).alias("point", "ksum")).select(
+        point.cast("int"), x.alias("x"), (F.col("ksum") / F.lit(norm)).alias("density")
     )
 
 

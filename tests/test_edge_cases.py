@@ -210,6 +210,14 @@ def test_kernel_density_matches_direct_sum(spark):
         assert r.density == pytest.approx(exp)
 
 
+def test_kernel_density_is_null_for_constant_single_or_no_values(spark):
+    for rows in ([(3.0,), (3.0,), (None,)], [(7.0,)], [(None,)]):
+        df = spark.createDataFrame(rows, "v double")
+        out = profile.kernel_density(df, "v", points=4).orderBy("point").collect()
+        assert [r.point for r in out] == [0, 1, 2, 3]
+        assert all(r.density is None for r in out)
+
+
 def test_share_rows_sum_to_one(spark):
     df = spark.createDataFrame([(1, "a"), (1, None), (1, "b"), (2, "a")], "SK_ID_CURR long, c string")
     out = credit.category_shares_long(df, "SK_ID_CURR", {"c": ["a", "b"]}).toPandas()
