@@ -8,7 +8,8 @@ Subpackages:
 * ``operators`` - DataFrame operators (aggregation specs, ranks, splits, encoders,
   profiles, metrics, selectors, models, ensembles);
 * ``plans``     - the jobs: each reads a dataset folder and returns a DataFrame;
-* ``streaming`` - the download-log job as a Structured Streaming query.
+* ``streaming`` - the download-log job as a Structured Streaming query;
+* ``session``   - partition, adaptive-execution and broadcast settings for large inputs.
 """
 
 __version__ = "0.1.0"
