@@ -377,8 +377,11 @@ def price_blends_from(members: DataFrame, typed: DataFrame, n_members: int = MEM
     ``mean_<set>``: the unweighted mean of the set's member predictions, for
     out-of-fold and holdout rows. ``stack_<set>``: price regressed on the
     set's out-of-fold member predictions, applied to their holdout predictions
-    (holdout rows only; its fit on the out-of-fold rows is in-sample). Sets:
-    tree, ols, all. Columns: ``(listing_id, method, kind, prediction)``.
+    (holdout rows only; its fit on the out-of-fold rows is in-sample). The
+    stack is fitted on listings that every member of the set scored; a
+    holdout listing that a least-squares member skipped (a missing input)
+    gets a NULL stack prediction. Sets: tree, ols, all. Columns:
+    ``(listing_id, method, kind, prediction)``.
     """
     members = materialize(members)
     means = []
