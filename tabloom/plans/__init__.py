@@ -15,10 +15,10 @@ def _sql_files() -> dict[str, Path]:
     return {p.stem: p for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
 
 
-def reference_sql(name: str) -> str:
+def statement_sql(name: str) -> str:
     """The DuckDB statement stored as ``<name>.sql`` beside its job."""
     return _sql_files()[name].read_text()
 
 
-def reference_sql_names() -> list[str]:
+def statement_sql_names() -> list[str]:
     return sorted(_sql_files())
