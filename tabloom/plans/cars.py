@@ -283,9 +283,13 @@ def cv_gbt_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
     return cv_gbt_regressor_from(typed_listings(spark, base_dir))
 
 
-def price_errors(predictions: DataFrame, typed: DataFrame, k: int = K) -> DataFrame:
-    """RMSE per fold, pooled over out-of-fold rows, and on the holdout."""
-    folds = kfold_from(typed, k)
+def price_errors(predictions: DataFrame, typed: DataFrame, k: int = K, folds: DataFrame | None = None) -> DataFrame:
+    """RMSE per fold, pooled over out-of-fold rows, and on the holdout.
+
+    ``folds`` is the fold assignment of :func:`kfold_from`, computed here when
+    not given.
+    """
+    folds = folds if folds is not None else kfold_from(typed, k)
     p = predictions.join(priced(typed).select(ID, F.col(LABEL).cast("double").alias("label")), ID).join(folds, ID, "left")
     err = F.pow(F.col("label") - F.col("prediction"), 2)
     per_fold = p.filter(F.col("kind") == "oof").groupBy(F.concat(F.lit("fold_"), F.col("fold").cast("string")).alias("scope")).agg(
@@ -433,15 +437,16 @@ def car_price_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     ``holdout``. Stacks have holdout rows only.
     """
     typed = typed_listings(spark, base_dir)
+    folds = materialize(kfold_from(typed))
     parts = [
-        price_errors(cv_gbt_regressor_from(typed), typed).select(F.lit("gbt").alias("model"), "*"),
-        price_errors(cv_ols_formula_from(typed), typed).select(F.lit("ols").alias("model"), "*"),
+        price_errors(cv_gbt_regressor_from(typed), typed, folds=folds).select(F.lit("gbt").alias("model"), "*"),
+        price_errors(cv_ols_formula_from(typed), typed, folds=folds).select(F.lit("ols").alias("model"), "*"),
     ]
     blends = materialize(price_blends_from(price_ensemble_from(typed), typed))
     methods = [f"{kind}_{name}" for kind in ("mean", "stack") for name in BLEND_SETS]
     for m in methods:
         rows = blends.filter(F.col("method") == m).select(ID, "kind", "prediction")
-        parts.append(price_errors(rows, typed).select(F.lit(m).alias("model"), "*"))
+        parts.append(price_errors(rows, typed, folds=folds).select(F.lit(m).alias("model"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
