@@ -10,7 +10,7 @@ complete mode and keeps every window (no row is ever dropped as late).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,15 +45,38 @@ def resolved(log: DataFrame) -> DataFrame:
     return log.select("fetch_id", "fetched_at", "logged_at", *resolution_columns())
 
 
+EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
 def outcome_counts(resolved_log: DataFrame, window: str = "1 hour", watermark: str | None = None) -> DataFrame:
-    """Fetches per event-time window and outcome; works on batch and streaming frames."""
-    df = resolved_log.withWatermark("fetched_at", watermark) if watermark else resolved_log
+    """Fetches per event-time window and outcome; works on batch and streaming frames.
+
+    ``fetched_at`` is a wall-clock time (``TIMESTAMP_NTZ``). Watermarks need a
+    ``TIMESTAMP``, so with a watermark the event time is the instant whose UTC
+    reading equals the wall clock (microsecond arithmetic, independent of the
+    session time zone) and window bounds are turned back into wall-clock
+    times; the windows are the same wall-clock hours either way.
+    """
+    if watermark:
+        df = resolved_log.withColumn(
+            "_event", F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {EPOCH_NTZ}, fetched_at))")
+        ).withWatermark("_event", watermark)
+        event = "_event"
+
+        def bound(c: str) -> Column:
+            return F.expr(f"timestampadd(MICROSECOND, unix_micros({c}), {EPOCH_NTZ})")
+    else:
+        df, event = resolved_log, "fetched_at"
+
+        def bound(c: str) -> Column:
+            return F.col(c)
+
     return (
-        df.groupBy(F.window("fetched_at", window).alias("w"), "outcome")
+        df.groupBy(F.window(event, window).alias("w"), "outcome")
         .agg(F.count(F.lit(1)).alias("n_fetches"))
         .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
+            bound("w.start").alias("window_start"),
+            bound("w.end").alias("window_end"),
             "outcome",
             F.col("n_fetches").cast("bigint"),
         )
@@ -77,13 +100,16 @@ def start_outcome_stream(
     """Start the streaming outcome counts, writing each micro-batch's result as Parquet.
 
     Complete mode (no watermark) rewrites the full, exact table per batch;
-    append mode (with a watermark) adds each window once it is closed.
+    append mode (with a watermark) adds each window once it is closed, each
+    micro-batch into its own ``batch_id=<n>`` folder of ``sink``. Either way a
+    batch replayed after a failure overwrites what its first attempt wrote,
+    so no row is written twice.
     """
     counts = outcome_counts(resolved(download_log_stream(spark, base_dir)), window, watermark)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        mode = "append" if watermark else "overwrite"
-        batch.write.mode(mode).parquet(sink)
+        target = f"{sink.rstrip('/')}/batch_id={batch_id}" if watermark else sink
+        batch.write.mode("overwrite").parquet(target)
 
     writer = (
         counts.writeStream.outputMode("append" if watermark else "complete")
