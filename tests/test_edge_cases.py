@@ -233,3 +233,22 @@ def test_results_do_not_depend_on_partitioning(spark, sf01):
     ).toPandas()
     key = ["file_name", "SK_ID_CURR"]
     pd.testing.assert_frame_equal(a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True))
+
+
+def test_approximate_median_rank_is_within_the_sketch_error(spark, sf01):
+    got = credit.approx_org_income_median(spark, sf01).toPandas().set_index("organization_type")
+    base = credit.application_base(spark, sf01).select("ORGANIZATION_TYPE", "AMT_INCOME_TOTAL").toPandas()
+    base = base.dropna(subset=["ORGANIZATION_TYPE"])
+    assert set(got.index) == set(base.ORGANIZATION_TYPE)
+    for org, part in base.groupby("ORGANIZATION_TYPE"):
+        vals = np.sort(part.AMT_INCOME_TOTAL.dropna().astype(float).values)
+        row = got.loc[org]
+        assert row.n == len(vals)
+        if len(vals) == 0:
+            assert pd.isna(row.approx_median)
+            continue
+        slack = math.ceil(len(vals) / 10000)
+        lo = vals[max(0, (len(vals) - 1) // 2 - slack)]
+        hi = vals[min(len(vals) - 1, len(vals) // 2 + slack)]
+        assert lo <= row.approx_median <= hi
+        assert row.approx_median in set(vals)
