@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,9 +70,15 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def equal_width_bins(values: DataFrame, bins: int = 100, lo_col: str = "lo", hi_col: str = "hi") -> Column:
-    """Bin index of ``value`` between per-feature ``lo`` and ``hi``; the maximum goes last."""
-    w = (F.col(hi_col) - F.col(lo_col)) / bins
-    raw = F.floor((F.col("value") - F.col(lo_col)) / w)
+    """Bin index of ``value`` between per-feature ``lo`` and ``hi``; the maximum goes last.
+
+    The quotient may round across an edge, so it is held against the edges
+    ``lo + b * w`` that the histogram reports.
+    """
+    value, lo = F.col("value"), F.col(lo_col)
+    w = (F.col(hi_col) - lo) / bins
+    near = F.floor((value - lo) / w)
+    raw = near - (value < lo + near * w).cast("int") + (value >= lo + (near + 1) * w).cast("int")
     return F.when(F.col(hi_col) == F.col(lo_col), F.lit(0)).otherwise(F.least(raw, F.lit(bins - 1))).cast("int")
 
 
@@ -134,76 +141,98 @@ def kernel_density(df: DataFrame, column: str, points: int = 100) -> DataFrame:
 # Pairwise moments
 
 
-def _moment_partitions(columns: Sequence[str], shift: Sequence[float]):
-    p = len(columns)
-    shift_arr = np.asarray(shift, dtype="float64")
+# Per ordered pair (i, j), over the rows where both are present: count, means, sums of
+# squared deviations of i and of j, sum of their products, and the extremes of i and of j.
+MOMENTS = ["n", "mean_a", "mean_b", "m2_a", "m2_b", "co", "min_a", "max_a", "min_b", "max_b"]
+
 
+def merge_moments(parts: np.ndarray) -> np.ndarray:
+    """Merge moments along the first axis; the last axis holds ``MOMENTS``.
+
+    Deviations are moved to the common means, so large values elsewhere in a
+    column cost no precision.
+    """
+    n, ma, mb, va, vb, co = (parts[..., k] for k in range(6))
+    total = n.sum(axis=0)
+    count = np.maximum(total, 1)
+    mean_a, mean_b = (n * ma).sum(axis=0) / count, (n * mb).sum(axis=0) / count
+    da, db = ma - mean_a, mb - mean_b
+    merged = [total, mean_a, mean_b, (va + n * da * da).sum(axis=0), (vb + n * db * db).sum(axis=0), (co + n * da * db).sum(axis=0)]
+    extremes = [getattr(parts[..., k], "min" if k % 2 == 0 else "max")(axis=0) for k in range(6, 10)]
+    return np.stack([*merged, *extremes], axis=-1)
+
+
+def _batch_moments(x: np.ndarray) -> np.ndarray:
+    """``MOMENTS`` of every ordered pair of columns of one batch; NaN is missing."""
+    present, p = ~np.isnan(x), x.shape[1]
+    out = np.zeros((p, p, len(MOMENTS)))
+    for j in range(p):
+        rows = present[:, j]
+        a, both, b = x[rows], present[rows], x[rows, j][:, None]
+        n = both.sum(axis=0)
+        count = np.maximum(n, 1)
+        mean_a, mean_b = np.where(both, a, 0).sum(axis=0) / count, np.where(both, b, 0).sum(axis=0) / count
+        da, db = np.where(both, a - mean_a, 0), np.where(both, b - mean_b, 0)
+        low = [np.where(both, v, np.inf).min(axis=0, initial=np.inf) for v in (a, b)]
+        high = [np.where(both, v, -np.inf).max(axis=0, initial=-np.inf) for v in (a, b)]
+        parts = [n, mean_a, mean_b, (da * da).sum(0), (db * db).sum(0), (da * db).sum(0), low[0], high[0], low[1], high[1]]
+        out[:, j] = np.stack(parts, axis=-1)
+    return out
+
+
+def _moment_partitions(p: int):
     def run(batches):
-        n = np.zeros((p, p))
-        sx = np.zeros((p, p))
-        sxx = np.zeros((p, p))
-        sxy = np.zeros((p, p))
+        total = None
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = np.column_stack(
-                [b.column(i).to_numpy(zero_copy_only=False).astype("float64") for i in range(p)]
-            ).reshape(b.num_rows, p)
-            m = ~np.isnan(x)
-            xc = np.where(m, x - shift_arr, 0.0)
-            mf = m.astype("float64")
-            n += mf.T @ mf
-            sx += xc.T @ mf
-            sxx += (xc * xc).T @ mf
-            sxy += xc.T @ xc
-        a, c = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(a.ravel(), pa.int32()),
-                pa.array(c.ravel(), pa.int32()),
-                pa.array(n.ravel()),
-                pa.array(sx.ravel()),
-                pa.array(sx.T.ravel()),
-                pa.array(sxx.ravel()),
-                pa.array(sxx.T.ravel()),
-                pa.array(sxy.ravel()),
-            ],
-            names=["i", "j", "n", "sx", "sy", "sxx", "syy", "sxy"],
-        )
+            if b.num_rows:
+                x = np.column_stack([b.column(i).to_numpy(zero_copy_only=False).astype("float64") for i in range(p)])
+                new = _batch_moments(x)
+                total = new if total is None else merge_moments(np.stack([total, new]))
+        if total is not None:
+            i, j = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
+            columns = [pa.array(i.ravel(), pa.int32()), pa.array(j.ravel(), pa.int32())]
+            columns += [pa.array(total[..., k].ravel()) for k in range(len(MOMENTS))]
+            yield pa.RecordBatch.from_arrays(columns, names=["i", "j", *MOMENTS])
 
     return run
 
 
-MOMENT_SCHEMA = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+def _merged_group(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row per ``j`` of the partitions' moments for one ``i``."""
+    rows = rows.sort_values("j", kind="stable")
+    others = rows["j"].unique()
+    parts = rows[MOMENTS].to_numpy().reshape(len(others), -1, len(MOMENTS)).swapaxes(0, 1)
+    out = pd.DataFrame(merge_moments(parts), columns=MOMENTS)
+    out.insert(0, "i", rows["i"].iloc[0])
+    out.insert(1, "j", others)
+    return out
+
+
+MOMENT_SCHEMA = "i int, j int, " + ", ".join(f"{m} double" for m in MOMENTS)
 
 
 def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sums over rows where both columns are present, for every ordered pair.
+    """Moments over rows where both columns are present, for every ordered pair.
 
-    Returns ``(feature_a, feature_b, i, j, n, mean_a, mean_b, var_a, var_b, cov)``
-    with population moments over the pairwise-complete rows. Values are shifted
-    by each column's minimum (an observed value) for accuracy; per partition
-    the sums are ``p x p`` NumPy products inside ``mapInArrow``, combined by one
-    grouped sum, so the row count never meets a single task.
+    Returns ``(feature_a, feature_b, i, j, n, mean_a, mean_b, var_a, var_b, cov,
+    constant_a, constant_b)`` with population moments over the pairwise-complete
+    rows. Each task sends one small row per pair, so the row count never meets a
+    single task.
     """
     cols = list(columns)
-    p = len(cols)
-    typed = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
-    mins = typed.agg(*[F.min(f"c{i}").alias(f"c{i}") for i in range(p)]).first()
-    shift = [0.0 if mins[f"c{i}"] is None else float(mins[f"c{i}"]) for i in range(p)]
     # NULL becomes NaN only inside the tasks, where NumPy masks it.
-    filled = typed.select(*[F.coalesce(F.col(f"c{i}"), F.lit(float("nan"))).alias(f"c{i}") for i in range(p)])
-    sums = (
-        filled.mapInArrow(_moment_partitions(cols, shift), MOMENT_SCHEMA)
-        .groupBy("i", "j")
-        .agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]])
+    filled = df.select(
+        *[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(f"c{i}") for i, c in enumerate(cols)]
+    )
+    merged = (
+        filled.mapInArrow(_moment_partitions(len(cols)), MOMENT_SCHEMA)
+        .groupBy("i")
+        .applyInPandas(_merged_group, MOMENT_SCHEMA)
     )
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "i int, name string")
     n = F.col("n")
-    mean_a = F.try_divide(F.col("sx"), n)
-    mean_b = F.try_divide(F.col("sy"), n)
-    out = (
-        sums.join(F.broadcast(names.withColumnRenamed("name", "feature_a")), "i")
+    return (
+        merged.join(F.broadcast(names.withColumnRenamed("name", "feature_a")), "i")
         .join(F.broadcast(names.withColumnRenamed("i", "j").withColumnRenamed("name", "feature_b")), "j")
         .select(
             "feature_a",
@@ -211,25 +240,21 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "i",
             "j",
             n.cast("bigint").alias("n"),
-            (mean_a + F.element_at(F.array(*[F.lit(s) for s in shift]), F.col("i") + 1)).alias("mean_a"),
-            (mean_b + F.element_at(F.array(*[F.lit(s) for s in shift]), F.col("j") + 1)).alias("mean_b"),
-            F.try_divide(F.col("sxx") - F.col("sx") * F.col("sx") / n, n).alias("var_a"),
-            F.try_divide(F.col("syy") - F.col("sy") * F.col("sy") / n, n).alias("var_b"),
-            F.try_divide(F.col("sxy") - F.col("sx") * F.col("sy") / n, n).alias("cov"),
-            F.try_divide(F.col("sxx"), n).alias("_ma2"),
-            F.try_divide(F.col("syy"), n).alias("_mb2"),
+            F.when(n > 0, F.col("mean_a")).alias("mean_a"),
+            F.when(n > 0, F.col("mean_b")).alias("mean_b"),
+            F.try_divide("m2_a", n).alias("var_a"),
+            F.try_divide("m2_b", n).alias("var_b"),
+            F.try_divide("co", n).alias("cov"),
+            (F.col("min_a") >= F.col("max_a")).alias("constant_a"),
+            (F.col("min_b") >= F.col("max_b")).alias("constant_b"),
         )
     )
-    return out
-
-
-RELATIVE_ZERO = 1e-12
 
 
 def pearson(moments: DataFrame) -> Column:
     """Correlation from pairwise moments; NULL under two rows or a constant side."""
     va, vb = F.col("var_a"), F.col("var_b")
-    constant = (va <= F.col("_ma2") * RELATIVE_ZERO) | (vb <= F.col("_mb2") * RELATIVE_ZERO)
+    constant = F.col("constant_a") | F.col("constant_b")
     r = F.col("cov") / F.sqrt(va * vb)
     return F.when((F.col("n") >= 2) & ~constant, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
 
@@ -246,8 +271,7 @@ def trend_lines(df: DataFrame, features: Sequence[str], target: str) -> DataFram
         (F.col("feature_b") == target) & (F.col("feature_a") != target)
     )
     va = F.col("var_a")
-    constant = va <= F.col("_ma2") * RELATIVE_ZERO
-    ok = (F.col("n") >= 2) & ~constant
+    ok = (F.col("n") >= 2) & ~F.col("constant_a")
     slope = F.col("cov") / va
     r = pearson(m)
     return m.select(

@@ -7,13 +7,14 @@ task. :func:`ordered_running_totals` avoids that:
 
 1. pre-aggregate to one row per distinct ``(group, order value)`` (map-side
    combine, so repeated values collapse before the shuffle);
-2. cut each group's value range into buckets at approximate quantiles
-   (``percentile_approx``: a bounded sketch, one small row per group);
-3. total each bucket and take running offsets over the few bucket rows;
-4. run the window within ``(group, bucket)`` and add the bucket's offset.
-
-Every step is a DataFrame operation; the result is exact, only the bucket
-boundaries are approximate.
+2. range-partition these rows by ``(group, order value)``: Spark samples the
+   bounds once and finds a row's partition by binary search;
+3. keep the partitioned rows, total each partition's groups and take running
+   offsets over those few rows;
+4. run the window within ``(group, partition)`` and add the offset.
+
+A large group is spread over as many partitions as its share of the rows. The
+result is exact wherever the bounds fall.
 """
 
 from __future__ import annotations
@@ -23,17 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BUCKETS = 10000
-
-
-def default_buckets(df: DataFrame) -> int:
-    """Buckets per group: about one per shuffle partition of the session."""
-    try:
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except Exception:
-        parts = 200
-    return max(16, min(MAX_BUCKETS, parts))
-
+from tabloom.operators.models import materialize
 
 def ordered_running_totals(
     df: DataFrame,
@@ -53,7 +44,6 @@ def ordered_running_totals(
     by = list(by)
     tiebreak = list(tiebreak)
     weights = list(weights)
-    n_buckets = n_buckets or default_buckets(df)
     if not by:
         df = df.withColumn("__whole_group", F.lit(0))
         by = ["__whole_group"]
@@ -61,17 +51,9 @@ def ordered_running_totals(
     d = df.filter(F.col(order).isNotNull()).groupBy(*keys).agg(
         *[F.sum(w).alias(w) for w in weights]
     )
-    if n_buckets > 1:
-        fracs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = d.groupBy(*by).agg(
-            F.percentile_approx(order, fracs, max(10000, 10 * n_buckets)).alias("_bounds")
-        )
-        ocol = F.col(order)
-        d = d.join(bounds, by).withColumn(
-            "_bucket", F.size(F.filter("_bounds", lambda b: b < ocol))
-        ).drop("_bounds")
-    else:
-        d = d.withColumn("_bucket", F.lit(0))
+    ranged = d.repartitionByRange(n_buckets, *keys) if n_buckets else d.repartitionByRange(*keys)
+    # Kept, so that both uses below see the same bounds.
+    d = materialize(ranged.withColumn("_bucket", F.spark_partition_id()))
     totals = d.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_b_{w}") for w in weights])
     wb = Window.partitionBy(*by).orderBy("_bucket")
     before_bucket = wb.rowsBetween(Window.unboundedPreceding, -1)

@@ -32,10 +32,15 @@ FROM car_listings
 )
 , l AS (SELECT feature, CAST(value AS DOUBLE) AS value FROM (SELECT CAST(symboling AS DOUBLE) AS symboling, CAST(normalized_losses AS DOUBLE) AS normalized_losses, CAST(wheel_base AS DOUBLE) AS wheel_base, CAST(length AS DOUBLE) AS length, CAST(width AS DOUBLE) AS width, CAST(height AS DOUBLE) AS height, CAST(curb_weight AS DOUBLE) AS curb_weight, CAST(engine_size AS DOUBLE) AS engine_size, CAST(bore AS DOUBLE) AS bore, CAST(stroke AS DOUBLE) AS stroke, CAST(compression_ratio AS DOUBLE) AS compression_ratio, CAST(horsepower AS DOUBLE) AS horsepower, CAST(peak_rpm AS DOUBLE) AS peak_rpm, CAST(city_mpg AS DOUBLE) AS city_mpg, CAST(highway_mpg AS DOUBLE) AS highway_mpg, CAST(price AS DOUBLE) AS price FROM typed) UNPIVOT (value FOR feature IN (symboling, normalized_losses, wheel_base, length, width, height, curb_weight, engine_size, bore, stroke, compression_ratio, horsepower, peak_rpm, city_mpg, highway_mpg, price))),
 s AS (SELECT feature, MIN(value) AS lo, MAX(value) AS hi FROM l GROUP BY feature),
-b AS (
-  SELECT l.feature, CASE WHEN s.hi = s.lo THEN 0 ELSE LEAST(CAST(FLOOR((l.value - s.lo) / ((s.hi - s.lo) / 100)) AS INTEGER), 99) END AS bin
+q AS (
+  SELECT l.feature, l.value, s.lo, s.hi, (s.hi - s.lo) / 100 AS w, FLOOR((l.value - s.lo) / ((s.hi - s.lo) / 100)) AS near
   FROM l JOIN s USING (feature)
 ),
+b AS (
+  SELECT feature, CASE WHEN hi = lo THEN 0 ELSE LEAST(CAST(near AS INTEGER) - CAST(value < lo + near * w AS INTEGER)
+    + CAST(value >= lo + (near + 1) * w AS INTEGER), 99) END AS bin
+  FROM q
+),
 c AS (SELECT feature, bin, COUNT(*) AS n FROM b GROUP BY ALL),
 g AS (SELECT feature, lo, hi, CAST(UNNEST(range(0, 100)) AS INTEGER) AS bin FROM s)
 SELECT g.feature, g.bin, lo + bin * ((hi - lo) / 100) AS lower, lo + (bin + 1) * ((hi - lo) / 100) AS upper,

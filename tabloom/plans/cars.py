@@ -15,6 +15,7 @@ from tabloom.operators.encode import binary_codes, category_index_long, fit_cate
 from tabloom.operators.models import cross_val_predict, materialize, run_concurrently
 from tabloom.operators.splits import contiguous_fold, holdout_flag, seeded_positions
 from tabloom.sources.cars import CATEGORICAL, NUMERIC, typed_listings
+from tabloom.sources.predictions import output_dir
 from tabloom.sources.tables import read_table
 
 ID = "listing_id"
@@ -168,7 +169,6 @@ def cv_ols_on(frame: DataFrame, formula: str = DEFAULT_FORMULA, k: int = K):
         featuresCol="features",
         labelCol="label",
         stringIndexerOrderType="alphabetDesc",
-        handleInvalid="keep",
     )
     design = materialize(rf.fit(frame).transform(frame).select(ID, "split", "fold", "features", "label"))
     train = design.filter(F.col("split") == "train")
@@ -279,8 +279,15 @@ def cv_gbt_regressor_from(typed: DataFrame, k: int = K) -> DataFrame:
     return long_predictions(result)
 
 
-def cv_gbt_regressor(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cv_gbt_regressor_from(typed_listings(spark, base_dir))
+def cv_gbt_regressor(spark: SparkSession, base_dir: str, errors_path: str | None = None) -> DataFrame:
+    """Predictions of the boosted-tree price model; its errors are written beside them.
+
+    The JSON lines hold the RMSE per fold, pooled over out-of-fold rows and on the holdout.
+    """
+    typed = typed_listings(spark, base_dir)
+    predictions = materialize(cv_gbt_regressor_from(typed))
+    price_errors(predictions, typed).coalesce(1).write.json(errors_path or output_dir(spark, "price-errors"))
+    return predictions
 
 
 def price_errors(predictions: DataFrame, typed: DataFrame, k: int = K, folds: DataFrame | None = None) -> DataFrame:

@@ -461,15 +461,11 @@ def applicant_key_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 # Category shares
 
 
-MAX_VOCABULARY = 10000
-
-
-def fit_vocabulary(df: DataFrame, columns: Sequence[str], limit: int = MAX_VOCABULARY) -> dict[str, list[str]]:
+def fit_vocabulary(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """Observed non-NULL values per column, sorted by code point.
 
-    One grouped job whose result is the vocabulary itself (one row per distinct
-    category, not per data row). A vocabulary past ``limit`` raises instead of
-    being cut, so an identifier column mistaken for a category is caught.
+    For encodings that turn every value into a column, whose names the plan needs.
+    One grouped job; its result has a row per distinct category, not per data row.
     """
     if not columns:
         return {}
@@ -478,40 +474,30 @@ def fit_vocabulary(df: DataFrame, columns: Sequence[str], limit: int = MAX_VOCAB
             F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("string").alias("v")) for c in columns])
         ).alias("kv")
     ).select("kv.f", "kv.v")
-    vocab = long.filter(F.col("v").isNotNull()).distinct()
-    rows = vocab.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"category vocabulary exceeds {limit} values; pass the columns explicitly")
+    rows = long.filter(F.col("v").isNotNull()).distinct().collect()
     out: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         out[r["f"]].append(r["v"])
     return {c: sorted(v) for c, v in out.items()}
 
 
-def category_shares_long(
-    df: DataFrame, key: str, vocabulary: dict[str, list[str]]
-) -> DataFrame:
+def category_shares_long(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per ``(key, feature, value)``: the share of the key's rows holding the value.
 
-    One wide ``groupBy(key)`` of ``avg(c = v)`` over the fitted vocabulary, then a
-    narrow unpivot; every observed value appears, 0 included, and NULL is a value.
+    Every observed value appears for every key, 0 included, and NULL is a value. Values
+    stay rows throughout, so a column may have any number of them.
     """
-    cells = []
-    for c, values in vocabulary.items():
-        for i, v in enumerate([None, *values]):
-            hit = F.col(c).isNull() if v is None else F.coalesce(F.col(c) == F.lit(v), F.lit(False))
-            cells.append((c, v, F.avg(hit.cast("double")).alias(f"_s{len(cells)}")))
-    wide = df.groupBy(key).agg(*[cell[2] for cell in cells])
-    entries = [
-        F.struct(
-            F.lit(c).alias("feature"),
-            F.lit(v).cast("string").alias("value"),
-            F.col(f"_s{i}").alias("share"),
-        )
-        for i, (c, v, _) in enumerate(cells)
-    ]
-    return wide.select(key, F.explode(F.array(*entries)).alias("kv")).select(
-        key, "kv.feature", "kv.value", "kv.share"
+    entries = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])
+    long = df.select(key, F.explode(entries).alias("kv")).select(key, "kv.feature", "kv.value")
+    counts = long.groupBy(key, "feature", "value").agg(F.count(F.lit(1)).alias("hits"))
+    values = long.select("feature", F.explode(F.array("value", F.lit(None).cast("string"))).alias("value")).distinct()
+    totals = df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    grid = totals.withColumn("feature", F.explode(F.array(*map(F.lit, columns)))).join(values, "feature").alias("g")
+    hits = counts.alias("h")
+    same = (F.col(f"g.{key}") == F.col(f"h.{key}")) & (F.col("g.feature") == F.col("h.feature"))
+    joined = grid.join(hits, same & F.col("g.value").eqNullSafe(F.col("h.value")), "left")
+    return joined.select(
+        f"g.{key}", "g.feature", "g.value", (F.coalesce("h.hits", F.lit(0)) / F.col("g.rows")).alias("share")
     )
 
 
@@ -524,9 +510,7 @@ def previous_rows(previous: DataFrame, known: DataFrame) -> DataFrame:
 
 def previous_category_shares_from(previous: DataFrame, known: DataFrame) -> DataFrame:
     rows = previous_rows(previous, known)
-    strings = string_columns(rows)
-    vocab = fit_vocabulary(rows, strings)
-    return category_shares_long(rows, KEY, vocab)
+    return category_shares_long(rows, KEY, string_columns(rows))
 
 
 def previous_category_shares(spark: SparkSession, base_dir: str) -> DataFrame:

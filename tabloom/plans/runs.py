@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.operators import metrics
+from tabloom.operators.models import materialize
 from tabloom.operators.ranking import average_rank, cumulative_share as cumulative_share_of
 from tabloom.operators.splits import stratified_folds
 from tabloom.sources.predictions import (
@@ -121,14 +122,13 @@ def rank_blend_from(rows: DataFrame, files: Sequence[str] | None = None) -> Data
     return ranks.groupBy(KEY).agg(F.avg("rank_norm").alias("TARGET"))
 
 
-def run_rank_blend(spark: SparkSession, base_dir: str, files: Sequence[str] | None = None) -> DataFrame:
-    return rank_blend_from(distinct_rows(_predictions(spark, base_dir)), files)
-
-
-def write_rank_blend(spark: SparkSession, base_dir: str, out_path: str, files: Sequence[str] | None = None) -> str:
-    """Write the rank blend as gzip CSV with header ``SK_ID_CURR,TARGET``."""
-    write_gzip_csv(run_rank_blend(spark, base_dir, files).select(KEY, "TARGET"), out_path)
-    return out_path
+def run_rank_blend(
+    spark: SparkSession, base_dir: str, files: Sequence[str] | None = None, out_path: str | None = None
+) -> DataFrame:
+    """Blend the submissions by rank and write the blend as gzip CSV (``SK_ID_CURR,TARGET``)."""
+    blend = materialize(rank_blend_from(distinct_rows(_predictions(spark, base_dir)), files))
+    write_gzip_csv(blend.select(KEY, "TARGET"), out_path or output_dir(spark, "rank-blend"))
+    return blend
 
 
 def mean_blend_from(rows: DataFrame) -> DataFrame:
@@ -243,23 +243,32 @@ def write_oof_files(spark: SparkSession, base_dir: str, out_dir: str | None = No
 # Stacking
 
 
-def _by_run(rows: DataFrame, kind: str, value: str) -> tuple[DataFrame, list[str]]:
-    """One row per applicant present in every file of a kind, one column per run."""
-    part = rows.filter(F.col("kind") == kind)
-    runs = sorted(r["run_name"] for r in part.select("run_name").distinct().collect() if r["run_name"] is not None)
-    wide = part.groupBy(KEY).pivot("run_name", runs).agg(
+def _by_file(rows: DataFrame, kind: str, value: str) -> tuple[DataFrame, list[str]]:
+    """One row per applicant present in every file of a kind, one column per file.
+
+    Files are ordered by run name, then file name. Returns the run of each column, too.
+    """
+    part = rows.filter((F.col("kind") == kind) & F.col("run_name").isNotNull())
+    files = sorted((r["run_name"], r[FILE]) for r in part.select("run_name", FILE).distinct().collect())
+    wide = part.groupBy(KEY).pivot(FILE, [name for _, name in files]).agg(
         F.first(value, ignorenulls=True).alias("v"), F.count(F.lit(1)).alias("c")
     )
     present = F.lit(True)
-    for r in runs:
-        present = present & (F.col(f"`{r}_c`") > 0)
-    cols = [F.col(f"`{r}_v`").cast("double").alias(f"x{i}") for i, r in enumerate(runs)]
-    return wide.filter(present).select(KEY, *cols), runs
+    for _, name in files:
+        present = present & (F.col(f"`{name}_c`") > 0)
+    cols = [F.col(f"`{name}_v`").cast("double").alias(f"x{i}") for i, (_, name) in enumerate(files)]
+    return wide.filter(present).select(KEY, *cols), [run for run, _ in files]
+
+
+def _check_runs(trained: list[str], scored: list[str]) -> None:
+    """A stack's weights belong to runs, so both kinds need the same ones in the same number."""
+    if trained != scored:
+        raise ValueError(f"out-of-fold files are of runs {trained}, test files of {scored}")
 
 
 def linear_stack_from(rows: DataFrame) -> DataFrame:
     """Least-squares stack: label on out-of-fold scores per run, applied to test scores."""
-    train, runs = _by_run(rows, "oof", "PREDICTION")
+    train, runs = _by_file(rows, "oof", "PREDICTION")
     labels = rows.filter(F.col("kind") == "oof").groupBy(KEY).agg(F.max("TARGET").alias("label"))
     train = train.join(labels, KEY).dropna()
     feats = [f"x{i}" for i in range(len(runs))]
@@ -268,7 +277,8 @@ def linear_stack_from(rows: DataFrame) -> DataFrame:
         featuresCol="features", labelCol="label", solver="normal", regParam=0.0, standardization=False
     ).fit(assembled)
     coef = model.coefficients.toArray()
-    test, _ = _by_run(rows, "test", "TARGET")
+    test, scored_runs = _by_file(rows, "test", "TARGET")
+    _check_runs(runs, scored_runs)
     fitted = F.lit(float(model.intercept))
     for i, f in enumerate(feats):
         fitted = fitted + F.lit(float(coef[i])) * F.col(f)
@@ -291,7 +301,7 @@ def logistic_stack_from(rows: DataFrame, cs: Sequence[float] | None = None, k: i
     """
     cs = list(cs) if cs else log_spaced(1e-4, 1e4, 10)
     ranks = normalized_rank_from(rows).join(rows.select(FILE, KEY, "kind", "run_name"), [FILE, KEY])
-    train, runs = _by_run(ranks, "oof", "rank_norm")
+    train, runs = _by_file(ranks, "oof", "rank_norm")
     labels = rows.filter(F.col("kind") == "oof").groupBy(KEY).agg(F.max("TARGET").alias("label"))
     train = train.join(labels, KEY).dropna().filter(F.col("label").isin(0, 1))
     feats = [f"x{i}" for i in range(len(runs))]
@@ -311,7 +321,8 @@ def logistic_stack_from(rows: DataFrame, cs: Sequence[float] | None = None, k: i
     )
     model = cv.fit(train).bestModel
     train.unpersist()
-    test, _ = _by_run(ranks, "test", "rank_norm")
+    test, scored_runs = _by_file(ranks, "test", "rank_norm")
+    _check_runs(runs, scored_runs)
     scored = model.transform(VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(test))
     return scored.select(KEY, vector_to_array("probability")[1].alias("TARGET"))
 

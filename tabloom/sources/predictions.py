@@ -7,6 +7,7 @@ Prediction files are named ``train_<run>-oof_<digits>_<yyyy-mm-dd-hh-mm>.csv.gz`
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,21 +43,25 @@ def encoded_score(name: str | Column = "file_name") -> Column:
     """The score digits read as ``0.<digits after the first>`` (0791858 -> 0.791858)."""
     c = F.col(name) if isinstance(name, str) else name
     digits = _part(c, 2)
-    return F.concat(F.lit("0."), F.substring(digits, 2, 1 << 20)).try_cast("double")
+    return F.concat(F.lit("0."), F.substr(digits, F.lit(2))).try_cast("double")
 
 
 def written_at(name: str | Column = "file_name") -> Column:
     c = F.col(name) if isinstance(name, str) else name
-    return F.try_to_timestamp(_part(c, 3), F.lit(STAMP_FORMAT)).cast("timestamp_ntz")
+    return F.try_to_timestamp(_part(c, 3), F.lit(STAMP_FORMAT))
 
 
 def output_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for job output under the cluster's shared checkpoint folder.
 
-    Uses ``spark.checkpoint.dir`` when the session names one, else the SQL
-    warehouse folder; both are shared storage on a cluster.
+    Only a local session may leave ``spark.checkpoint.dir`` unset; its output goes
+    to a new temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share, or pass an output folder")
+        base = tempfile.mkdtemp(prefix="tabloom-")
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 

@@ -252,3 +252,88 @@ def test_approximate_median_rank_is_within_the_sketch_error(spark, sf01):
         hi = vals[min(len(vals) - 1, len(vals) // 2 + slack)]
         assert lo <= row.approx_median <= hi
         assert row.approx_median in set(vals)
+
+
+def test_running_totals_match_numpy_on_many_values(spark):
+    import numpy as np
+
+    got = average_rank(spark.range(1_000_000).select(F.pmod(F.xxhash64("id"), F.lit(700_001)).alias("v")), [], "v").toPandas()
+    n = got.sort_values("v")["ties"].to_numpy()
+    assert n.sum() == 1_000_000
+    assert np.array_equal(got.sort_values("v")["rank"].to_numpy(), n.cumsum() - n + (n + 1) / 2)
+
+
+def test_histogram_puts_edge_values_by_the_reported_edges(spark):
+    import numpy as np
+
+    from tabloom.operators.profile import histogram
+
+    lo, hi = 61.3, 326.7
+    values = np.unique([lo + b * ((hi - lo) / 100) for b in range(100)] + [hi])
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    got = histogram(df, ["x"]).toPandas().sort_values("bin")
+    for row in got.itertuples():
+        inside = (values >= row.lower) & ((values < row.upper) | (row.bin == 99))
+        assert row.count == inside.sum(), row.bin
+
+
+def test_correlation_ignores_outliers_outside_the_pair(spark):
+    from tabloom.operators.profile import correlation_pairs
+
+    rows = [(float(i), 2.0 * i, 5.0) for i in range(1, 6)] + [(-1e9, None, None), (1e12, None, 7.0)]
+    got = correlation_pairs(spark.createDataFrame(rows, "x double, y double, z double").repartition(3), ["x", "y", "z"])
+    found = {(r.feature_a, r.feature_b): r["corr"] for r in got.collect()}
+    assert abs(found["x", "y"] - 1.0) < 1e-12
+    assert found["y", "z"] is None  # constant where both are present
+
+
+def test_category_shares_have_no_limit_on_values(spark):
+    from tabloom.plans.credit import category_shares_long
+
+    df = spark.range(12_000).select((F.col("id") % 2).alias("k"), F.concat(F.lit("v"), "id").alias("c"))
+    got = category_shares_long(df, "k", ["c"])
+    assert got.count() == 2 * 12_001
+    assert abs(got.agg(F.sum("share")).first()[0] - 2.0) < 1e-9
+
+
+def test_stack_uses_both_files_of_a_run(spark):
+    import pytest
+
+    from tabloom.plans.runs import linear_stack_from
+
+    def rows(kind, run, files):
+        return [
+            (f"{f}", k, float(k % 2) if kind == "oof" else 0.1 * j + k % 3, (k % 2) * 0.5 + 0.1 * ((k * (j + 2)) % 5), kind, run)
+            for j, f in enumerate(files)
+            for k in range(30)
+        ]
+
+    schema = "file_name string, SK_ID_CURR long, TARGET double, PREDICTION double, kind string, run_name string"
+    both = rows("oof", "a", ["o1", "o2"]) + rows("test", "a", ["t1", "t2"])
+    assert linear_stack_from(spark.createDataFrame(both, schema)).count() == 30
+    with pytest.raises(ValueError, match="runs"):
+        linear_stack_from(spark.createDataFrame(rows("oof", "a", ["o1", "o2"]) + rows("test", "a", ["t1"]), schema))
+
+
+def test_formula_model_matches_numpy_with_a_level_absent_from_a_fold(spark, sf001):
+    import numpy as np
+    import pandas as pd
+
+    from tabloom.plans import cars
+    from tabloom.sources.cars import typed_listings
+
+    typed = typed_listings(spark, sf001)
+    label, cats, nums = cars.parse_formula(cars.DEFAULT_FORMULA)
+    frame = cars.modelling_frame(typed).dropna(subset=[label, *cats, *nums]).toPandas()
+    coded = pd.get_dummies(frame[cats].astype(str), drop_first=True).astype(float)
+    x = np.column_stack([np.ones(len(frame)), coded, frame[nums].astype(float)])
+    y = frame[label].to_numpy(float)
+    got = cars.cv_ols_formula_from(typed).filter("kind = 'oof'").toPandas().set_index("listing_id")["prediction"]
+    for fold in range(1, 6):
+        fit = ((frame.split == "train") & (frame.fold != fold)).to_numpy()
+        used = np.ptp(x[fit], axis=0) > 0
+        used[0] = True
+        weights = np.linalg.lstsq(x[fit][:, used], y[fit], rcond=None)[0]
+        held = ((frame.split == "train") & (frame.fold == fold)).to_numpy()
+        expected = x[held][:, used] @ weights
+        assert np.allclose(got.loc[frame.listing_id[held]], expected, rtol=1e-4, atol=1), fold

@@ -9,7 +9,8 @@ from tabloom.sources.cars import read_car_csv
 
 
 def test_narrowed_table_keeps_every_row_and_only_kept_columns(spark, sf01, scratch):
-    out = selector.write_narrowed_table(spark, sf01, os.path.join(scratch, "narrowed"))
+    out = os.path.join(scratch, "narrowed")
+    selector.remove_features(spark, sf01, out_path=out)
     written = spark.read.parquet(out)
     kept = [r.feature for r in selector.remove_features(spark, sf01).filter("kept").collect()]
     assert sorted(written.columns) == sorted(kept)
@@ -21,7 +22,8 @@ def test_narrowed_table_keeps_every_row_and_only_kept_columns(spark, sf01, scrat
 
 
 def test_rank_blend_file_reads_back_as_the_blend(spark, sf01, scratch):
-    out = runs.write_rank_blend(spark, sf01, os.path.join(scratch, "rank-blend.csv.gz"))
+    out = os.path.join(scratch, "rank-blend.csv.gz")
+    runs.run_rank_blend(spark, sf01, out_path=out)
     back = spark.read.option("header", True).csv(out).toPandas()
     assert list(back.columns) == ["SK_ID_CURR", "TARGET"]
     want = runs.run_rank_blend(spark, sf01).select("SK_ID_CURR", "TARGET").toPandas()
