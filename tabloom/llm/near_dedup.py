@@ -167,7 +167,8 @@ def near_duplicates(
     groups = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
     )
-    return marked.join(groups, "fingerprint").select(
+    # Materialised, so that this join stands alone and a fingerprint of very many rows is split.
+    return marked.join(cut_lineage(groups), "fingerprint").select(
         id_column, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
