@@ -202,12 +202,13 @@ def extract_text(pages: DataFrame, html_column: str = "html", into: str = "text"
     model = trained_trees()
     others = pages.drop(html_column)
     name = free_name(others, into)
+    names = [*others.columns, name]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, 64):
             found = main_text([h or "" for h in batch.column(batch.num_columns - 1).to_pylist()], model)
             columns = [*batch.columns[:-1], pa.array(found, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*others.columns, name])
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = StructType([*others.schema.fields, StructField(name, StringType())])
     return pages.select(*others.columns, html_column).mapInArrow(extract, schema)
