@@ -146,18 +146,26 @@ def judged(docs: DataFrame, text_column: str = "text", language: str = "lang", s
     if limits.count() <= BROADCAST_GROUPS:  # else the join shuffles, and skewed groups are split
         limits = F.broadcast(limits)
     rows = rows.join(limits, same, "left").drop("language_", "source_")
-    words, symbols, dup_lines = (F.col(names[n]) for n in names)
-    base_failed = (words["n_words"] < MIN_WORDS) | (words["n_repeat_words"] > MAX_REPEATED_SHARE * words["n_words"])
-    unusual = F.lit(False)
-    for name, ratio in _ratios(words, symbols, dup_lines).items():
-        unusual |= ~ratio.between(F.col(usual)[f"{name}_from"], F.col(usual)[f"{name}_to"])
-    measures = [
-        *(words[n].cast("long").alias(n) for n in ("n_words", "word_chars")),
-        symbols.alias("n_symbols"), dup_lines.alias("n_dup_lines"),
-        words["n_repeat_words"].cast("long").alias("n_repeat_words"),
-        base_failed.alias("base_failed"), (~base_failed & ~F.coalesce(unusual, F.lit(False))).alias("kept"),
-    ]
-    return rows.withColumn(verdict, F.struct(*measures)).select(*docs.columns, verdict)
+
+    def verdict_of(m: Column) -> Column:
+        words, symbols, dup_lines, limits = (m[n] for n in ("words", "n_symbols", "n_dup_lines", "usual"))
+        base_failed = (words["n_words"] < MIN_WORDS) | (words["n_repeat_words"] > MAX_REPEATED_SHARE * words["n_words"])
+        unusual = F.lit(False)
+        for name, ratio in _ratios(words, symbols, dup_lines).items():
+            unusual |= ~ratio.between(limits[f"{name}_from"], limits[f"{name}_to"])
+        return F.struct(
+            *(words[n].cast("long").alias(n) for n in ("n_words", "word_chars")),
+            symbols.alias("n_symbols"),
+            dup_lines.alias("n_dup_lines"),
+            words["n_repeat_words"].cast("long").alias("n_repeat_words"),
+            base_failed.alias("base_failed"),
+            (~base_failed & ~F.coalesce(unusual, F.lit(False))).alias("kept"),
+        )
+
+    # As one expression over both sides of the join: a filter on a part of it would be moved
+    # below the join, and the texts measured again there.
+    measures = F.struct(*(F.col(names[n]).alias(n) for n in names), F.col(usual).alias("usual"))
+    return rows.withColumn(verdict, let(measures, verdict_of)).select(*docs.columns, verdict)
 
 
 def passing(docs: DataFrame) -> DataFrame:
