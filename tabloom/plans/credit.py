@@ -334,6 +334,47 @@ def open_loan_features(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Repayment of every earlier loan
+
+
+def loan_repayment_status_from(previous: DataFrame, payments: DataFrame, known: DataFrame) -> DataFrame:
+    """What was due and paid on every earlier loan with payments, against its credit.
+
+    Payments are summed per loan and applicant before they meet the known applicants,
+    so an applicant with very many payments is a few rows by then. A canceled or
+    unknown loan keeps its sums; what would come from the application is NULL.
+    """
+    amounts = ("AMT_INSTALMENT", "AMT_PAYMENT")
+    sums = payments.groupBy("SK_ID_PREV", KEY).agg(*[F.sum(c).alias(c) for c in amounts])
+    sums = sums.join(known, KEY, "left_semi").groupBy("SK_ID_PREV")
+    sums = sums.agg(*[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)).alias(c) for c in amounts])
+    loans = previous.filter(not_equal_keep_null("NAME_CONTRACT_STATUS", "Canceled")).join(known, KEY, "left_semi")
+    loans = loans.select(
+        "SK_ID_PREV",
+        KEY,
+        F.col("AMT_CREDIT").cast("double").alias("AMT_CREDIT"),
+        null_sentinel("DAYS_TERMINATION").cast("double").alias("DAYS_TERMINATION"),
+    )
+    return sums.join(loans, "SK_ID_PREV", "left").select(
+        "SK_ID_PREV",
+        KEY,
+        *amounts,
+        "AMT_CREDIT",
+        "DAYS_TERMINATION",
+        (F.col("AMT_PAYMENT") - F.col("AMT_CREDIT")).alias("DIFF_DUE_PREV"),
+        ratio("AMT_PAYMENT", "AMT_CREDIT").alias("RATIO_DUE_PREV"),
+    )
+
+
+def loan_repayment_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loan_repayment_status_from(
+        read_table(spark, base_dir, "previous_application"),
+        read_table(spark, base_dir, "installments_payments"),
+        known_applicants(spark, base_dir),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Raw-file reading rules
 

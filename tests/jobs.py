@@ -10,6 +10,7 @@ SQL_JOBS = {
     "org_income_median": (credit.org_income_median, ["organization_type"]),
     "pos_cash_features": (credit.pos_cash_features, ["SK_ID_CURR"]),
     "open_loan_features": (credit.open_loan_features, ["SK_ID_CURR"]),
+    "loan_repayment_status": (credit.loan_repayment_status, ["SK_ID_PREV"]),
     "parse_tokens": (credit.parse_tokens, ["SK_ID_PREV"]),
     "one_hot_vocabulary": (credit.one_hot_vocabulary, ["feature", "indicator"]),
     "applicant_key_coverage": (credit.applicant_key_coverage, ["table_name"]),
