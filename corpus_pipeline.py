@@ -23,8 +23,12 @@ def quality_rules_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def quality_classifier_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the classifier, trained on ``labels``, takes for bad."""
-    return quality_classifier.good_documents(docs, read_table(spark, sf_dir, "labels"))
+    """Drop documents that the classifier takes for bad.
+
+    It learns from all labelled documents, also those that earlier stages dropped.
+    """
+    labels, corpus = read_table(spark, sf_dir, "labels"), read_table(spark, sf_dir, "documents")
+    return quality_classifier.good_documents(docs, labels, corpus)
 
 
 def exact_dedup_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -178,31 +179,37 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def score_quality(
+@dataclass
+class QualityModel:
+    """Word vectors, held by every executor, and the network that judges documents by them.
+
+    There is no network where labels of both kinds were missing.
+    """
+
+    vectors: Broadcast
+    network: Network | None
+
+
+def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
-    into: str = "score",
     id_column: str = "doc_id",
     text_column: str = "text",
     training_rows: int = TRAINING_ROWS,
-) -> DataFrame:
-    """Add to every row the probability that its text is of good quality.
+) -> QualityModel:
+    """Learn what good texts look like from the labelled rows of ``docs``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). The network learns from
     up to ``training_rows`` labelled documents outside the held-out fifth; rows with a
     null id or label are not learned from. The word vectors come from all of ``docs``.
-    Only the text decides on a score: equal texts score alike, and null and empty texts
-    like a text without words. Without labels of both kinds, every score is 0.5. The
-    other columns stay; a taken name gets an underscore more.
     """
-    spark = docs.sparkSession
     texts = docs.select(text_or_empty(text_column).alias("text"))
     sums = company_sums(texts)
     length = np.linalg.norm(sums, axis=1, keepdims=True)
     vectors = (sums / np.maximum(length, 1)).astype(np.float32)
     usable = labels.filter(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = usable.select(F.col("doc_id").alias("label_id"), "quality").orderBy(F.xxhash64("label_id")).limit(training_rows)
-    shared = spark.sparkContext.broadcast(vectors)
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
@@ -216,6 +223,17 @@ def score_quality(
     if learned["quality"].nunique() == 2:
         x = np.frombuffer(b"".join(learned["vector"]), np.float32).reshape(len(learned), -1).astype(np.float64)
         network = train_network(x, learned["quality"].to_numpy(np.float64))
+    return QualityModel(shared, network)
+
+
+def score_with(model: QualityModel, docs: DataFrame, into: str = "score", text_column: str = "text") -> DataFrame:
+    """Add to every row the probability that its text is of good quality.
+
+    Only the text decides on a score: equal texts score alike, and null and empty texts
+    like a text without words. Without a network, every score is 0.5. The other columns
+    stay; a taken name gets an underscore more.
+    """
+    shared, network, name = model.vectors, model.network, free_name(docs, into)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches):
@@ -223,17 +241,32 @@ def score_quality(
             scores = network.scores(document_vectors(found, shared.value)) if network else np.full(len(found), 0.5)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, name])
 
-    name = free_name(docs, into)
     return docs.mapInArrow(scored, StructType([*docs.schema.fields, StructField(name, DoubleType())]))
 
 
+def score_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    into: str = "score",
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    training_rows: int = TRAINING_ROWS,
+) -> DataFrame:
+    """Score every row of ``docs`` by a model fitted on its labelled ones."""
+    return score_with(fit_quality(docs, labels, id_column, text_column, training_rows), docs, into, text_column)
+
+
 #: Documents that score less are taken for bad.
 GOOD_FROM = 0.3
 
 
-def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score at least ``GOOD_FROM``, with their own columns."""
-    scored = score_quality(docs, labels)
+def good_documents(docs: DataFrame, labels: DataFrame, corpus: DataFrame | None = None) -> DataFrame:
+    """The rows of ``docs`` that score at least ``GOOD_FROM``, with their own columns.
+
+    The labelled texts are those of ``corpus``. It defaults to ``docs``, but where bad
+    documents have already been taken out of ``docs``, only the whole corpus shows them.
+    """
+    scored = score_with(fit_quality(docs if corpus is None else corpus, labels), docs)
     return scored.filter(F.col(scored.columns[-1]) >= GOOD_FROM).select(docs.columns)
 
 

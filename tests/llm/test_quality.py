@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabloom.llm import quality_classifier, quality_rules
 from tabloom.llm.shared import read_table
 
@@ -64,3 +65,19 @@ def test_classifier_without_labels_or_rows(spark):
     got = quality_classifier.score_quality(docs, labels)
     assert [r["score_"] for r in got.collect()] == [0.5, 0.5]
     assert quality_classifier.good_documents(docs.limit(0), labels).count() == 0
+
+
+def test_classifier_stage_learns_from_documents_dropped_before_it(spark, tmp_path):
+    draw = random.Random(5)  # all texts are made up for the test
+
+    def text(words):
+        return " ".join(draw.choices(words, k=60))
+
+    good, bad = ["the", "river", "runs", "past", "old", "mills"], ["WIN", "$$$", "click", "n0w", "FREE", "!!!"]
+    rows = [(i, text(bad if i % 2 else good)) for i in range(400)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(390)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    left = spark.createDataFrame([r for r in rows if r[0] % 2 == 0 or r[0] == 399], "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.quality_classifier_stage(spark, left, str(tmp_path)).collect()}
+    assert kept == set(range(0, 400, 2))
