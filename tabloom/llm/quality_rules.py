@@ -2,7 +2,8 @@
 
 Every document is measured by built-in expressions. Mergeable quantile sketches
 of the measures per language and source then say what is usual there, and a
-document that lies far outside is rejected.
+document that lies far outside is rejected. How far is far comes from all sources of
+the language, so that a source full of junk doesn't make its own junk usual.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 #: Adaptive rules: how many quartile distances from the median are usual, the distance
-#: that always is (characters a word; symbols and repeated lines a word), and the
-#: smallest group with thresholds of its own.
+#: that always is (characters a word; symbols and repeated lines a word), the smallest
+#: group with a median of its own, and the smallest source whose quartiles count.
 SPREADS = 6
 SLACK = {"word_length": 1.0, "symbols": 0.2, "repeated_lines": 0.05}
 MIN_GROUP = 200
+MIN_SOURCE = 20
 #: Thresholds of so many groups, about 100 bytes each, are sent to every executor.
 BROADCAST_GROUPS = 100_000
 
@@ -95,10 +97,13 @@ def _ratios(words: Column, symbols: Column, dup_lines: Column) -> dict[str, Colu
 def sketch_thresholds(docs: DataFrame, group: tuple[str, str], text_column: str = "text") -> DataFrame:
     """Lowest and highest usual value of each ratio, per language and source.
 
-    A value is usual within ``SPREADS`` times the distance from the median to the
-    quartile on its side, and always within the ratio's ``SLACK``. A group with less
-    than ``MIN_GROUP`` measured texts takes the merged sketches of its language, or
-    else those of all documents. Null languages and sources are groups like others.
+    A value is usual within ``SPREADS`` times the quartile distance on its side of the
+    median, and always within the ratio's ``SLACK``. The median is the group's own; the
+    quartile distance is the median one of the language's sources with ``MIN_SOURCE``
+    measured texts or more, the smaller of two. Only a language without such sources has
+    the distance of its merged sketches. A group with less than ``MIN_GROUP`` measured
+    texts takes the median of its language, or else median and distances of all
+    documents. Null languages and sources are groups like others.
     """
     measures = docs.select(*group, *(c.alias(n) for n, c in _measures(text_or_empty(text_column), False).items()))
     ratios = _ratios(*(F.col(c) for c in ("words", "n_symbols", "n_dup_lines")))
@@ -116,11 +121,19 @@ def sketch_thresholds(docs: DataFrame, group: tuple[str, str], text_column: str
     ))]
     wide = sketches.withColumn("scope", F.explode(F.array(*levels)))
     merged = wide.groupBy("scope").agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(n).alias(n) for n in ratios))
+    places = []
+    for name in SLACK:
+        low, middle, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.5, 0.75))
+        places += [middle.alias(name), (middle - low).alias(f"{name}_below"), (high - middle).alias(f"{name}_above")]
+    merged = cut_lineage(merged.select("scope", "n", *places))
+    sides = [f"{name}_{side}" for name in SLACK for side in ("below", "above")]
+    sources = merged.filter((F.col("scope.level") == 0) & (F.col("n") >= MIN_SOURCE)).groupBy(F.col("scope.language").alias("of"))
+    shared = sources.agg(*(F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(c), F.lit(0.5)).alias(f"{c}_shared") for c in sides))
+    merged = merged.join(shared, F.col("scope.language").eqNullSafe(F.col("of")) & (F.col("scope.level") < 2), "left")
     limits = []
     for name, slack in SLACK.items():
-        low, middle, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.5, 0.75))
-        limits.append((middle - F.greatest(SPREADS * (middle - low), F.lit(slack))).alias(f"{name}_from"))
-        limits.append((middle + F.greatest(SPREADS * (high - middle), F.lit(slack))).alias(f"{name}_to"))
+        below, above = (F.greatest(SPREADS * F.coalesce(f"{name}_{side}_shared", f"{name}_{side}"), F.lit(slack)) for side in ("below", "above"))
+        limits += [(F.col(name) - below).alias(f"{name}_from"), (F.col(name) + above).alias(f"{name}_to")]
     merged = merged.select("scope", (F.when(F.col("n") >= MIN_GROUP, F.col("scope.level")).otherwise(9)).alias("rank"), *limits)
     # Where even the whole is small, it is still the best there is.
     rank = F.when((F.col("rank") == 9) & (F.col("scope.level") == 2), 3).otherwise(F.col("rank"))

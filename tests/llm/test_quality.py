@@ -51,6 +51,23 @@ def test_thresholds_follow_the_source(spark):
     assert kept == set(range(600))
 
 
+def test_source_full_of_junk_keeps_none_of_it(spark):
+    draw = random.Random(4)  # all texts are made up for the test
+
+    def text(symbols):
+        words = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(80)]
+        return " ".join(w + "#" * symbols for w in words)
+
+    rows, junk = [], set()
+    for source, share in (("spam", 40), ("news", 5), ("blogs", 10)):
+        for i in range(300 if source != "spam" else 1500):
+            if i % 100 < share:
+                junk.add(len(rows))
+            rows.append((len(rows), text(draw.randint(1, 3) if i % 100 < share else 0), "en", source))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.passing(docs).collect()} == set(range(len(rows))) - junk
+
+
 def test_classifier_tells_held_out_documents_apart(spark, data_root):
     base = f"{data_root}/sf0.1"
     scores = quality_classifier.quality_scores(spark, base).join(read_table(spark, base, "labels"), "doc_id")
