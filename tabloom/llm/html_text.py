@@ -26,16 +26,22 @@ from tabloom.llm.shared import free_name, read_table, small_slices
 #: Elements that run within a line of text; all others start a block of their own.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q ruby s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup time tt u var wbr "
+    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace "
+    "msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never text of the page.
-UNSEEN = frozenset("button datalist head math noscript option script select style svg template textarea title".split())
+UNSEEN = frozenset(
+    "annotation annotation-xml button datalist head noscript option script select style svg template textarea title".split()
+)
+#: Elements that can stand in a head; anything else ends one that has no end tag.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: An opening tag on the left closes an open element on the right.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-    "th": {"td", "th"}, "option": {"option"}, "body": {"head"},
+    "th": {"td", "th"}, "option": {"option"},
 }
 #: What closing stops at.
 SCOPES = frozenset("table ul ol dl body html article section div".split())
@@ -66,6 +72,12 @@ class Page(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.unseen == ["head"]:
+            if tag in IN_HEAD:
+                if tag in UNSEEN and tag != "head":
+                    self.unseen.append(tag)
+                return
+            self.unseen.clear()
         if self.unseen:
             if tag not in VOID and tag == self.unseen[-1]:
                 self.unseen.append(tag)
@@ -103,7 +115,9 @@ class Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.unseen:
-            if tag == self.unseen[-1]:
+            if tag == "head" == self.unseen[0]:
+                self.unseen.clear()
+            elif tag == self.unseen[-1]:
                 self.unseen.pop()
         elif tag == "a":
             self.links = 0
@@ -112,6 +126,8 @@ class Page(HTMLParser):
             self.end(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.unseen == ["head"] and data.strip():
+            self.unseen.clear()
         if not self.unseen:
             self.texts.append((self.open[-1], self.block, data, bool(self.links)))
 

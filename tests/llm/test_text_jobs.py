@@ -26,6 +26,16 @@ def test_page_text_format(spark):
     assert found[1] == found[2] == ""
 
 
+def test_head_without_end_tag_and_formulas():
+    text = "Long enough to be read as the text of the page, with a formula: "
+    formula = "<math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>"
+    head = "<html><head><title>A <b>title</title><noscript><img src='/x'>no</noscript><meta charset='utf-8'><style>p{}</style>"
+    for between in ("</head><body>", "<body>", ""):
+        page = f"{head}{between}<article><h1>Heading</h1><p>{text}{formula}.</p><p>{text}</p></article>"
+        assert html_text.main_text([page], html_text.trained_trees()) == [f"Heading\n{text}x=2.\n{text.strip()}"]
+    assert "".join(t for _, _, t, _ in html_text.Page("<head><title>x</title>Words<p>more").texts) == "Wordsmore"
+
+
 def cheapest(roles):
     """The least cost of any choice of new roles and merges."""
     best = chat_repair.NEVER
