@@ -15,16 +15,19 @@ from tabloom.llm.licence_templates import TEMPLATES
 from tabloom.llm.shared import cut_lineage, free_name, text_or_empty
 
 #: Every template has one of these; a passage without any can't be a notice.
-NOTICE_WORDS = r"(?i)licen[sc]e|permission is hereby|redistribut|waived all copyright|public domain|all rights reserved|\bCC[ -]BY"
+NOTICE_WORDS = r"(?i)licen[sc]e|permission is hereby|permission to use, copy|redistribut|waived all copyright|public domain|all rights reserved|\bCC[ -]BY"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
+#: Conditions that only together tell one licence from another, up to the disclaimer after them.
+CONDITIONS = r"(?is)redistribution\s+and\s+use\s+in\s+source\s.{0,3000}?(?=this\s+software\s+is\s+provided|\z)"
 LICENCE_FILE = r"(?i)(^|/)(un)?licen[sc]e[^/]*$|(^|/)copying[^/]*$"
 #: The least cosine of a notice and its template.
 SIMILAR = 0.6
 
 
 def _passages(text: Column) -> Column:
-    """Lines, and paragraphs of several lines, that may hold a notice."""
-    pieces = F.concat(F.split(text, r"\n"), F.split(text, r"\n[ \t\r]*\n"))
+    """Lines, paragraphs of several lines, and whole lists of conditions that may hold a notice."""
+    conditions = F.when(text.contains("edistribution"), F.regexp_extract_all(text, F.lit(CONDITIONS), F.lit(0)))
+    pieces = F.concat(F.split(text, r"\n"), F.split(text, r"\n[ \t\r]*\n"), F.coalesce(conditions, F.array().cast("array<string>")))
     return F.array_distinct(F.filter(pieces, lambda p: p.rlike(NOTICE_WORDS)))
 
 

@@ -127,3 +127,51 @@ def test_licences_are_found_and_inherited(spark):
         None: ("MIT", "inherited", ""),
     }
     assert licence_scan.scan_licences(files.limit(0)).count() == 0
+
+
+def gnu_header(kind, version, mark, old=False):
+    """The notice that the GNU licences ask to put at the start of each file, as a comment."""
+    end = "write to the Free Software\nFoundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA" if old else "see\n<https://www.gnu.org/licenses/>."
+    lines = f"""Copyright (C) 2003 Some Body
+
+This program is free software{";" if old else ":"} you can redistribute it and/or modify
+it under the terms of the GNU {kind}General Public License as published by
+the Free Software Foundation, either version {version} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {kind}General Public License for more details.
+
+You should have received a copy of the GNU {kind}General Public License
+along with this program; if not, {end}"""
+    return "\n".join(mark + line for line in lines.split("\n")) + "\n\nint x = 3;\n"
+
+
+def test_each_standard_notice_has_its_own_identifier(spark):
+    gnu = {
+        "GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.0": ("Library ", "2"), "LGPL-2.1": ("Lesser ", "2.1"),
+        "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3"),
+    }
+    rows = [(f"{name}/{mark}{old}", gnu_header(*g, mark, old)) for name, g in gnu.items() for mark in ("", " * ") for old in (False, True)]
+    opening = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    two = """
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+    third = """
+3. Neither the name of Some Company nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+    end = '\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"\n'
+    rows += [("BSD-2-Clause/a", opening + two + end), ("BSD-3-Clause/a", opening + two + third + end)]
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+    rows.append(("ISC/a", isc + "copyright notice and this permission notice appear in all copies.\n\nint x;"))
+    got = licence_scan.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert {r.path: r.licence for r in got} == {path: path.split("/")[0] for path, _ in rows}
