@@ -105,6 +105,17 @@ def test_zero_importance_lists_every_feature_once_and_flags_constants(spark, sf0
     assert out.set_index("feature").loc[constant, "flagged"].all()
 
 
+def test_weak_features_are_used_when_there_are_enough_trees(spark, tmp_path):
+    draw = np.random.default_rng(3)
+    x = draw.integers(0, 2, (600, 40))
+    label = (x.sum(1) + draw.normal(0, 1, 600) > 20).astype(int)
+    rows = [(i, int(y), *map(int, r)) for i, (y, r) in enumerate(zip(label, x))]
+    names = ["SK_ID_CURR", "TARGET", *(f"weak_{i}" for i in range(40))]
+    spark.createDataFrame(rows, names).write.parquet(f"{tmp_path}/application_train.parquet")
+    assert not selector.select_zero_importance(spark, str(tmp_path), n_fits=1, trees=40).toPandas().flagged.any()
+    assert selector.TREES >= 1000
+
+
 def test_default_model_scores_each_train_applicant_once(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     tables = {t: read_table(spark, base, t) for t in CREDIT_TABLES}
