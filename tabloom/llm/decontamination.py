@@ -25,9 +25,9 @@ SHINGLE_WORDS = 3
 NO_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 NO_WORD_CHARACTERS = "".join(chr(c) for c in range(128) if not (chr(c).isdigit() or chr(c).islower()))
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Tables of benchmark shingles and windows up to so many rows are sent to every
-#: executor (some 100 bytes a row at most); longer ones are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Tables of shingles, windows with their items, and document keys up to so many entries are
+#: sent to every executor (100 bytes each at most); longer ones are joined by a shuffle.
+BROADCAST_ROWS = 500_000
 
 
 def _words(text: Column) -> Column:
@@ -43,8 +43,10 @@ def _shingles(words: Column, size: int) -> Column:
     return F.transform(words, lambda w, i: F.xxhash64(w, *(F.get(words, i + k) for k in range(1, size))))
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def _small(df: DataFrame, entries: str = "1") -> DataFrame:
+    """``df``, to be broadcast if its rows have few ``entries`` in all."""
+    total = df.agg(F.expr(f"sum({entries})")).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_ROWS else df
 
 
 def benchmark_windows(benchmark: DataFrame, item_column: str, text_column: str, window_words: int) -> DataFrame:
@@ -97,7 +99,7 @@ def _candidates(shared: DataFrame, windows: DataFrame) -> DataFrame:
     prefix = cut_lineage(windows.join(rarest, "words").select("words", "size", "items", F.size("shingles").alias("length"), "rarest.*"))
     start = F.col("place") - F.col("offset")
     fits = (start >= F.col("first")) & (start + F.col("length") - 1 <= F.col("last")) & (start + F.col("size") <= F.col("n_words"))
-    found = placed.join(_small(prefix), "shingle").filter(fits)
+    found = placed.join(_small(prefix, "1 + size(items)"), "shingle").filter(fits)
     return found.groupBy("doc").agg(F.collect_set(F.struct(start.alias("start"), "size", "words", "items")).alias("windows"))
 
 
@@ -144,7 +146,9 @@ def benchmark_overlap(
     def same_words(w: Column) -> Column:
         return F.filter("windows", lambda c: F.slice(w, c["start"] + 1, c["size"]) == c["words"])
 
-    found = docs.join(_small(candidates), "doc").select("doc", let(_words(F.col("text")), same_words).alias("found"))
+    # Only documents with a candidate take part in the join that brings words and windows together.
+    suspects = docs.join(_small(candidates.select("doc")), "doc", "left_semi")
+    found = suspects.join(candidates, "doc").select("doc", let(_words(F.col("text")), same_words).alias("found"))
     ids = F.array_distinct(F.flatten(F.transform("found", lambda w: w["items"])))
     hits = found.select("doc", _covered(F.col("found")).alias("n_hit"), F.array_sort(ids.cast("array<string>")).alias("items"))
     hits = cut_lineage(hits.dropDuplicates(["doc"]))
