@@ -105,15 +105,17 @@ def test_zero_importance_lists_every_feature_once_and_flags_constants(spark, sf0
     assert out.set_index("feature").loc[constant, "flagged"].all()
 
 
-def test_weak_features_are_used_when_there_are_enough_trees(spark, tmp_path):
+def test_flags_do_not_depend_on_the_number_of_trees(spark, tmp_path):
     draw = np.random.default_rng(3)
-    x = draw.integers(0, 2, (600, 40))
-    label = (x.sum(1) + draw.normal(0, 1, 600) > 20).astype(int)
-    rows = [(i, int(y), *map(int, r)) for i, (y, r) in enumerate(zip(label, x))]
-    names = ["SK_ID_CURR", "TARGET", *(f"weak_{i}" for i in range(40))]
-    spark.createDataFrame(rows, names).write.parquet(f"{tmp_path}/application_train.parquet")
-    assert not selector.select_zero_importance(spark, str(tmp_path), n_fits=1, trees=40).toPandas().flagged.any()
-    assert selector.TREES >= 1000
+    x = draw.integers(0, 2, (3000, 12))
+    label = (x.sum(1) + draw.normal(0, 1, 3000) > 6).astype(int)
+    rows = [(i, int(y), 1.0, *map(int, r)) for i, (y, r) in enumerate(zip(label, x))]
+    names = ["SK_ID_CURR", "TARGET", "same", *(f"weak_{i}" for i in range(12))]
+    data = spark.createDataFrame(rows, names)
+    flagged = [
+        {r.feature for r in selector.zero_importance_from(data, n_fits=2, trees=trees).filter("flagged").collect()} for trees in (200, 400)
+    ]
+    assert flagged == [{"same"}, {"same"}]
 
 
 def test_default_model_scores_each_train_applicant_once(spark, data_root):
