@@ -9,6 +9,7 @@ sum of log odds.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -68,9 +69,14 @@ class Page(HTMLParser):
         self.tags, self.names, self.parents, self.marked = ["html"], [set()], [-1], [True]
         self.texts: list[tuple[int, int, str, bool]] = []
         self.open, self.block, self.links, self.unseen = [0], 0, 0, []
+        self.open_tags = Counter(["html"])
         self.feed(html)
         self.close()
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![name[...]>`` like a comment; pages have sections of any name."""
+        return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unseen == ["head"]:
             if tag in IN_HEAD:
@@ -86,7 +92,7 @@ class Page(HTMLParser):
             self.unseen.append(tag)
         elif tag == "a":
             self.links = 1
-        if tag in ("br", "img", "wbr"):
+        if tag == "br":
             self.handle_data(" ")
         if tag in INLINE or tag in UNSEEN or tag == "html":
             return
@@ -103,11 +109,15 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.open.append(len(self.tags) - 1)
+        self.open_tags[tag] += 1
 
     def end(self, tag: str, until: frozenset[str] = frozenset()) -> None:
+        if not self.open_tags[tag]:
+            return
         for i in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[i]]
             if name == tag:
+                self.open_tags.subtract(self.tags[element] for element in self.open[i:])
                 del self.open[i:]
                 return
             if name in until:

@@ -175,3 +175,26 @@ def test_each_standard_notice_has_its_own_identifier(spark):
     rows.append(("ISC/a", isc + "copyright notice and this permission notice appear in all copies.\n\nint x;"))
     got = licence_scan.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()
     assert {r.path: r.licence for r in got} == {path: path.split("/")[0] for path, _ in rows}
+
+
+def test_odd_markup_is_read():
+    page = html_text.Page("<![foo[x]]><p>super<wbr>cali<img src=x>fragil<br>istic</p><![CDATA[y]]>" + "<center>" * 8000 + "deep")
+    blocks = {}
+    for _, block, text, _ in page.texts:
+        blocks[block] = blocks.get(block, "") + text
+    assert [" ".join(t.split()) for t in blocks.values() if t.strip()] == ["supercalifragil istic", "deep"]
+
+
+def test_reserved_rights_grant_nothing(spark):
+    # A licence in the usual order, with a long list of conditions made up for the test.
+    header = "Copyright (c) 2020, Somebody\nAll rights reserved.\n\n"
+    conditions = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this "
+        "list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above "
+        "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE AUTHORS \"AS IS\"."
+    )
+    rows = [("a/LICENSE", header + conditions), ("a/x.py", "All rights reserved."), ("a/b/LICENSE", "licence of a kind unknown"), ("a/y.py", None)]
+    got = {r.path: (r.licence, r.licensed_by) for r in licence_scan.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {"a/LICENSE": ("BSD-2-Clause", None), "a/x.py": ("Proprietary", None), "a/b/LICENSE": (None, None), "a/y.py": ("BSD-2-Clause", "a")}
