@@ -94,6 +94,10 @@ def byte_of_symbol() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+#: A longer gap overflows the stack of the fast encoder.
+LONG_GAP = 100_000
+
+
 class ByteLevelEncoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit bytes.
 
@@ -123,6 +127,17 @@ class ByteLevelEncoder:
         self.odd_gap = re.compile(r" \s| $").search
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
+        self.path = path
+        self.long_gap = re.compile(rf"\s{{{LONG_GAP}}}").search
+
+    def with_long_gap(self, text: str) -> bytes:
+        """Ids of a text with a very long run of white space, by the slower reference encoder."""
+        from tokenizers import Tokenizer
+
+        slow = Tokenizer.from_file(self.path)
+        slow.no_truncation()
+        slow.no_padding()
+        return array("I", slow.encode(text, add_special_tokens=False).ids).tobytes()
 
     def learn(self, pieces: list[str]) -> None:
         """Remember the ids of new pieces, found in one call over all of them."""
@@ -145,9 +160,12 @@ class ByteLevelEncoder:
 
     def ids_of(self, texts: list[str]) -> list[bytes]:
         """Ids of each text; strings of special tokens in it become these tokens."""
-        found = self.ordinary(["" if self.has_special(t) else t for t in texts])
+        long = {i for i, t in enumerate(texts) if len(t) > LONG_GAP and self.long_gap(t)}
+        found = self.ordinary(["" if i in long or self.has_special(t) else t for i, t in enumerate(texts)])
         for i, text in enumerate(texts):
-            if self.has_special(text):
+            if i in long:
+                found[i] = self.with_long_gap(text)
+            elif self.has_special(text):
                 parts = self.at_special.split(text)
                 parts[::2] = self.ordinary(parts[::2])
                 parts[1::2] = [array("I", [self.special[p]]).tobytes() for p in parts[1::2]]

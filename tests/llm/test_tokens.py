@@ -36,6 +36,14 @@ def test_packed_pieces_rebuild_every_document(spark):
         assert pieces["length"].sum() <= 512
 
 
+def test_very_long_gaps_are_encoded_like_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    gaps = ["a" + " " * 2_000_000 + "b", "\n" * 150_000]
+    want = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in gaps]
+    got = packing.encoder(path).ids_of(["one two", *gaps, ""])
+    assert [np.frombuffer(g, np.uint32).tolist() for g in got[1:3]] == want
+
+
 def test_tightest_window_is_found():
     draw, windows, rooms = random.Random(1), packing.OpenWindows(100), []
     for i in range(2000):
