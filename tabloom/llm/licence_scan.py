@@ -18,8 +18,10 @@ from tabloom.llm.shared import cut_lineage, free_name, text_or_empty
 NOTICE_WORDS = r"(?i)licen[sc]e|permission is hereby|permission to use, copy|redistribut|waived all copyright|public domain|all rights reserved|\bCC[ -]BY"
 TERM = r"[a-z0-9]+(?:\.[0-9]+)*"
 #: Conditions that only together tell one licence from another, up to the disclaimer after them.
-CONDITIONS = r"(?is)redistribution\s+and\s+use\s+in\s+source\s.{0,3000}?(?=this\s+software\s+is\s+provided|\z)"
+CONDITIONS = r"(?is)redistribution\s+and\s+use\s+in\s+source\s.*?(?=this\s+software\s+is\s+provided|\z)"
 LICENCE_FILE = r"(?i)(^|/)(un)?licen[sc]e[^/]*$|(^|/)copying[^/]*$"
+#: What the templates call a notice that grants nothing.
+RESERVED = "Proprietary"
 #: The least cosine of a notice and its template.
 SIMILAR = 0.6
 
@@ -61,7 +63,12 @@ def passage_licences(passages: DataFrame) -> DataFrame:
     name = F.get(F.array(*(F.lit(name) for name, _ in TEMPLATES)), F.col("template"))
     similar = products.select("key", (F.col("product") / F.col("length")).alias("similarity"), name.alias("licence"))
     similar = similar.filter(F.col("similarity") >= SIMILAR)
-    return similar.groupBy("key").agg(F.max(F.struct("similarity", "licence")).alias("best")).select("key", "best.*")
+    return similar.groupBy("key").agg(_best().alias("best")).select("key", "best.similarity", "best.licence")
+
+
+def _best() -> Column:
+    """The most similar licence; a reservation of rights counts only where no licence is granted."""
+    return F.max(F.struct((F.col("licence") != RESERVED).alias("granted"), "similarity", "licence"))
 
 
 def _folder(path: Column) -> Column:
@@ -77,7 +84,7 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
 
     A null path counts as an empty one, and a null text has no notice. Rows with the same
     path share their notices. Of several notices the most similar counts, then the last
-    identifier in the alphabet; the same goes for several licence files in a directory.
+    identifier in the alphabet, and one that only reserves all rights counts last; the same goes for several licence files in a directory.
     A taken name gets an underscore more.
     """
     path = F.coalesce(path_column, F.lit(""))
@@ -85,8 +92,7 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     found = cut_lineage(found.withColumn("key", F.md5("passage")))
     distinct = found.groupBy("key").agg(F.first("passage").alias("passage"))
     judged = cut_lineage(passage_licences(distinct))
-    verdict = F.struct("similarity", "licence")
-    own = found.select("file", "key").join(judged, "key").groupBy("file").agg(F.max(verdict).alias("own"))
+    own = found.select("file", "key").join(judged, "key").groupBy("file").agg(_best().alias("own"))
     own = cut_lineage(own)
     licensed = own.filter(F.col("file").rlike(LICENCE_FILE)).groupBy(_folder(F.col("file")).alias("above"))
     licensed = licensed.agg(F.max("own").alias("given"))
@@ -100,11 +106,13 @@ def scan_licences(files: DataFrame, path_column: str = "path", text_column: str
     rows = files.drop(text_column).withColumns({names["file"]: path, names["folder"]: _folder(path)})
     rows = rows.join(own.withColumnRenamed("file", names["file"]), names["file"], "left")
     rows = rows.join(inherited.withColumnRenamed("folder", names["folder"]), names["folder"], "left")
-    given = F.coalesce("own", "nearest.given")
+    # A licence file of unknown text doesn't take its neighbour's licence.
+    nearest = F.when(~F.col(names["file"]).rlike(LICENCE_FILE), F.col("nearest"))
+    given = F.coalesce("own", nearest["given"])
     return rows.select(
         *(c for c in files.columns if c != text_column),
         given["licence"].alias(names["licence"]),
         given["similarity"].alias(names["similarity"]),
         F.when(F.col("own").isNotNull(), "own").when(given.isNotNull(), "inherited").alias(names["origin"]),
-        F.when(F.col("own").isNull(), F.col("nearest.above")).alias(names["licensed_by"]),
+        F.when(F.col("own").isNull(), nearest["above"]).alias(names["licensed_by"]),
     )
