@@ -141,3 +141,14 @@ def seeded_hash(c: str | Column, seed: int = 42) -> Column:
 def seeded_unit(c: str | Column, seed: int = 42) -> Column:
     """``seeded_hash`` scaled to [0, 1)."""
     return seeded_hash(c, seed).cast("double") / F.lit(float(16**15))
+
+
+def parsed_moment(c: str | Column) -> Column:
+    """The moment that a text names, as a timestamp without time zone.
+
+    Takes ISO dates with or without a time, after a space or a ``T``; parts not written
+    are zero. Text that names no moment, such as the 30th of February, gives NULL.
+    """
+    text = col_of(c)
+    whole = text.rlike(r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$")
+    return F.when(whole, text.try_cast("timestamp_ntz"))

@@ -10,8 +10,9 @@ key into one wide row per applicant.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +32,7 @@ from tabloom.functions.columns import (
     row_std,
     row_sum,
 )
+from tabloom.operators import profile
 from tabloom.operators.aggregate import spec_aggregate, spec_columns
 from tabloom.operators.ranking import exact_median
 from tabloom.operators.splits import stratified_folds
@@ -778,3 +780,84 @@ def bureau_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def credit_card_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return credit_card_features_from(read_table(spark, base_dir, "credit_card_balance"))
+
+
+# ---------------------------------------------------------------------------
+# Column dictionary and instalment ledger
+
+
+def column_dictionary_from(tables: dict[str, DataFrame], descriptions: DataFrame) -> DataFrame:
+    """Missing and distinct values of every column, with its text from the dictionary.
+
+    A dictionary row belongs to the column that ``Row`` names exactly, in the table whose
+    file ``Table`` names.
+    """
+    # One pass a table: equal values collapse before the shuffle, missing ones as well.
+    values = reduce(
+        DataFrame.union,
+        [profile.unpivot(clean_tokens(t), t.columns).select(F.lit(name).alias("table_name"), "*") for name, t in tables.items()],
+    )
+    counts = values.groupBy("table_name", "feature", "value").agg(F.count("*").alias("n"))
+    n_missing = F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
+    counts = counts.groupBy("table_name", "feature").agg(
+        n_missing.alias("n_missing"), (n_missing / F.sum("n")).alias("missing_fraction"), F.count("value").alias("n_unique")
+    )
+    names = [(name, c) for name, t in tables.items() for c in t.columns]
+    names = descriptions.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    columns = names.join(counts.withColumnRenamed("feature", "column_name"), ["table_name", "column_name"], "left")
+    columns = columns.fillna(0, ["n_missing", "n_unique"])
+    # Copies of a dictionary row count once.
+    texts = descriptions.groupBy(F.col("Row").alias("column_name"), F.col("Table").alias("file")).agg(F.first("Description", ignorenulls=True).alias("description"))
+    found = columns.withColumn("file", F.concat("table_name", F.lit(".csv"))).join(texts, ["column_name", "file"], "left")
+    return found.select("table_name", "column_name", "n_missing", "missing_fraction", "n_unique", "description")
+
+
+def column_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return column_dictionary_from(
+        {t: read_table(spark, base_dir, t) for t in CREDIT_TABLES}, read_table(spark, base_dir, "column_descriptions")
+    )
+
+
+#: Amounts closer than this are equal.
+CENT_FRACTION = 0.0005
+
+
+def instalment_ledger_from(payments: DataFrame) -> DataFrame:
+    """What is owed on each instalment, and on which day its part payments covered it.
+
+    Payments are summed per day first, so an instalment has no more rows than days,
+    however many payments it has.
+    """
+    keys = ["SK_ID_PREV", "NUM_INSTALMENT_NUMBER"]
+    days = payments.groupBy(*keys, F.when(F.col("AMT_PAYMENT").isNotNull(), F.col("DAYS_ENTRY_PAYMENT")).alias("day")).agg(
+        F.min("DAYS_INSTALMENT").alias("due_day"),
+        F.max("AMT_INSTALMENT").alias("due"),
+        F.count("AMT_PAYMENT").alias("n"),
+        F.sum("AMT_PAYMENT").alias("paid"),
+    )
+    instalment = Window.partitionBy(*keys)
+    so_far = F.sum(F.when(F.col("day").isNotNull(), F.col("paid"))).over(instalment.orderBy("day"))
+    days = days.withColumns({"so_far": so_far, "total_due": F.max("due").over(instalment)})
+    covered = F.col("day").isNotNull() & (F.col("total_due") - F.col("so_far") < CENT_FRACTION)
+    total = days.groupBy(*keys).agg(
+        F.min("due_day").alias("due_day"),
+        F.max("due").alias("due"),
+        F.sum("n").alias("n_payments"),
+        F.coalesce(F.sum("paid"), F.lit(0.0)).alias("paid"),
+        F.min(F.when(covered, F.col("day"))).alias("settled_day"),
+    )
+    owed = F.col("due") - F.col("paid")
+    return total.select(
+        *keys,
+        "due_day",
+        "due",
+        "n_payments",
+        "paid",
+        F.when(owed < CENT_FRACTION, 0.0).otherwise(owed).alias("outstanding"),
+        "settled_day",
+        (F.col("settled_day") - F.col("due_day")).alias("days_late"),
+    )
+
+
+def instalment_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+    return instalment_ledger_from(read_table(spark, base_dir, "installments_payments"))
