@@ -15,6 +15,7 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -192,7 +193,8 @@ def _moment_partitions(p: int):
             i, j = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
             columns = [pa.array(i.ravel(), pa.int32()), pa.array(j.ravel(), pa.int32())]
             columns += [pa.array(total[..., k].ravel()) for k in range(len(MOMENTS))]
-            yield pa.RecordBatch.from_arrays(columns, names=["i", "j", *MOMENTS])
+            columns.append(pa.array(np.full(p * p, TaskContext.get().partitionId() // MERGED_TASKS), pa.int32()))
+            yield pa.RecordBatch.from_arrays(columns, names=["i", "j", *MOMENTS, "part"])
 
     return run
 
@@ -205,10 +207,13 @@ def _merged_group(rows: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(merge_moments(parts), columns=MOMENTS)
     out.insert(0, "i", rows["i"].iloc[0])
     out.insert(1, "j", others)
+    out["part"] = rows["part"].iloc[0]
     return out
 
 
-MOMENT_SCHEMA = "i int, j int, " + ", ".join(f"{m} double" for m in MOMENTS)
+MOMENT_SCHEMA = "i int, j int, " + ", ".join(f"{m} double" for m in MOMENTS) + ", part int"
+#: Tasks whose moments are merged with each other first, so that no group gets a row from every task.
+MERGED_TASKS = 512
 
 
 def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -226,6 +231,8 @@ def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     merged = (
         filled.mapInArrow(_moment_partitions(len(cols)), MOMENT_SCHEMA)
+        .groupBy("i", "part")
+        .applyInPandas(_merged_group, MOMENT_SCHEMA)
         .groupBy("i")
         .applyInPandas(_merged_group, MOMENT_SCHEMA)
     )

@@ -5,6 +5,7 @@ import random
 import pandas as pd
 import pytest
 
+from tabloom.operators import profile
 from tabloom.operators.encoded_pairs import collinear_encoded
 
 
@@ -46,3 +47,11 @@ def test_a_column_of_ten_thousand_values(spark):
     data = spark.range(20_000).selectExpr("concat('v', id % 10000) name", "concat('w', id % 10000) same", "id % 2 odd")
     got = collinear_encoded(data, ["odd"], ["name", "same"])
     assert got.count() == 10_000 and got.filter("substr(drop_feature, 7) != substr(corr_feature, 7)").count() == 0
+
+
+def test_correlations_merge_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr(profile, "MERGED_TASKS", 3)
+    data = spark.range(0, 400, numPartitions=20).selectExpr("id a", "if(id % 5 = 0, null, id * id) b", "hash(id) c")
+    got = {(r.feature_a, r.feature_b): r["corr"] for r in profile.correlation_pairs(data, ["a", "b", "c"]).collect()}
+    want = data.toPandas().astype(float).corr()
+    assert {k: v for k, v in got.items() if k[0] != k[1]} == {(a, b): pytest.approx(want.loc[a, b]) for a in want for b in want if a != b}
