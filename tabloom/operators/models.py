@@ -13,7 +13,6 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,10 +57,6 @@ class FoldResult:
     models: list = field(default_factory=list)
 
 
-def probability_of_one(col: str = "probability") -> Column:
-    return vector_to_array(F.col(col))[1]
-
-
 def cross_val_predict(
     train: DataFrame,
     score: DataFrame | None,
@@ -100,12 +95,3 @@ def cross_val_predict(
             allp = allp.unionByName(p)
         scored = allp.groupBy(id_col).agg(F.avg("prediction").alias("prediction"))
     return FoldResult(oof=oof, scored=scored, models=models)
-
-
-def feature_importances(models: Sequence, features: Sequence[str], folds: Sequence[int]) -> list[tuple[str, float, int]]:
-    """``(feature, importance, fold)`` rows from fitted tree models (one per feature)."""
-    rows = []
-    for model, f in zip(models, folds):
-        imp = model.featureImportances.toArray()
-        rows.extend((name, float(imp[i]), int(f)) for i, name in enumerate(features))
-    return rows
