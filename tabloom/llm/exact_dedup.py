@@ -17,14 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.llm.shared import free_name, read_table, text_or_empty
+from tabloom.llm.shared import cut_lineage, free_name, read_table, text_or_empty
 
 #: A segment of the filter has this many bits (128 KiB).
 SEGMENT_BITS = 1 << 20
 BITS_PER_TEXT = 16
-#: The filter has at most so many segments (128 MiB). Beyond 67 million texts it only
-#: lets more single texts through to the grouping; the result stays exact.
-MAX_SEGMENTS = 1024
+#: A filter of up to so many segments (128 MiB, for 67 million texts) is sent to every
+#: executor. To a larger one the hashes travel, 16 bytes a text.
+BROADCAST_SEGMENTS = 1024
+#: So many hashes of texts that may repeat are sent to every executor; more are joined by a shuffle.
+BROADCAST_HASHES = 5_000_000
 PROBES = 3
 
 
@@ -71,26 +73,46 @@ def repeated_bits(hashes: DataFrame, segments: int) -> DataFrame:
     return sent.groupBy("segment").applyInPandas(merged, "segment long, words array<long>")
 
 
-def split_by_repetition(docs: DataFrame, text_column: str = "text", sha_column: str = "text_sha256") -> tuple[DataFrame, DataFrame]:
+def _all_set(h: Column, words: Column) -> Column:
+    """Whether all bits of a text are among the repeated ones of its segment."""
+    found = F.lit(True)
+    for k in range(PROBES):
+        at = _probe(h, k)
+        word = F.coalesce(F.get(words, F.shiftright(at, 6).cast("int")), F.lit(0))
+        found &= F.getbit(word, at.bitwiseAND(63).cast("int")) == 1
+    return found
+
+
+def split_by_repetition(
+    docs: DataFrame,
+    text_column: str = "text",
+    sha_column: str = "text_sha256",
+    broadcast_segments: int = BROADCAST_SEGMENTS,
+) -> tuple[DataFrame, DataFrame]:
     """(rows whose text occurs once, rows whose text may occur more often).
 
-    Both have the rows' SHA-256 in ``sha_column``; no row is in both or in neither.
+    Both have the rows' SHA-256 in ``sha_column``; no row is in both or in neither. The
+    filter grows with the texts. Beyond ``broadcast_segments`` the hashes are looked up
+    where their segment is, and the rows then meet those that may repeat.
     """
-    segments = 1
-    while segments * SEGMENT_BITS < BITS_PER_TEXT * docs.count() and segments < MAX_SEGMENTS:
+    segments, texts = 1, docs.count()
+    while segments * SEGMENT_BITS < BITS_PER_TEXT * texts:
         segments *= 2
     h = F.xxhash64(text_or_empty(text_column))
-    bits = repeated_bits(docs.select(h.alias("hash")), segments)
+    hashes = docs.select(h.alias("hash"))
+    bits = repeated_bits(hashes, segments)
     hashed, segment, words, digest = (free_name(docs, n) for n in ("hash", "segment", "words", sha_column))
     rows = docs.withColumns({digest: F.sha2(text_or_empty(text_column), 256), hashed: h})
-    rows = rows.withColumn(segment, _segment(F.col(hashed), segments))
-    bits = bits.toDF(segment, words)
-    rows = rows.join(F.broadcast(bits), segment, "left")  # at most MAX_SEGMENTS rows of 128 KiB
-    repeated = F.lit(True)
-    for k in range(PROBES):
-        at = _probe(F.col(hashed), k)
-        word = F.coalesce(F.get(F.col(words), F.shiftright(at, 6).cast("int")), F.lit(0))
-        repeated &= F.getbit(word, at.bitwiseAND(63).cast("int")) == 1
+    if segments <= broadcast_segments:
+        rows = rows.withColumn(segment, _segment(F.col(hashed), segments))
+        rows = rows.join(F.broadcast(bits.toDF(segment, words)), segment, "left")
+        repeated = _all_set(F.col(hashed), F.col(words))
+    else:
+        keyed = hashes.withColumn("segment", _segment(F.col("hash"), segments))
+        found = keyed.join(bits, "segment").filter(_all_set(F.col("hash"), F.col("words")))
+        found = cut_lineage(found.select(F.col("hash").alias(hashed), F.lit(True).alias(words)).distinct())
+        rows = rows.join(F.broadcast(found) if found.count() <= BROADCAST_HASHES else found, hashed, "left")
+        repeated = F.col(words).isNotNull()
     return tuple(rows.filter(x).drop(hashed, segment, words) for x in (~repeated, repeated))
 
 
@@ -106,7 +128,8 @@ def mark_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     single, maybe = split_by_repetition(narrow)
     single = single.withColumns({"keep_id": F.col(id_column), "group_size": F.lit(1).cast("long")})
     groups = maybe.groupBy("text_sha256").agg(F.max(id_column).alias("keep_id"), F.count("*").alias("group_size"))
-    maybe = maybe.join(groups, "text_sha256")
+    # Materialised, so that this join stands alone and a text of very many rows is split.
+    maybe = maybe.join(cut_lineage(groups), "text_sha256")
     columns = [id_column, "keep_id", "group_size", "text_sha256"]
     marked = single.select(columns).union(maybe.select(columns))
     return marked.select(*columns[:3], F.col(id_column).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

@@ -42,11 +42,14 @@ def test_exact_copies_match_a_dictionary(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(map(max, groups.values()))
 
 
-def test_single_texts_pass_without_grouping(spark):
-    docs = spark.range(5000).selectExpr("id doc_id", "concat('text ', id) text")
-    single, maybe = exact_dedup.split_by_repetition(docs)
-    assert single.count() + maybe.count() == 5000
-    assert maybe.count() < 100
+@pytest.mark.parametrize("broadcast_segments", [exact_dedup.BROADCAST_SEGMENTS, 0])
+def test_single_texts_pass_without_grouping(spark, broadcast_segments):
+    docs = spark.range(150_000).selectExpr("id doc_id", "concat('text ', greatest(id, 1000)) text")
+    single, maybe = exact_dedup.split_by_repetition(docs, broadcast_segments=broadcast_segments)
+    found = {r.doc_id for r in maybe.select("doc_id").collect()}
+    assert found >= set(range(1001))
+    assert len(found) < 1001 + 3000
+    assert single.count() == 150_000 - len(found)
 
 
 def test_repeated_rows_leave_one(spark):
