@@ -21,7 +21,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -34,8 +34,8 @@ SLOTS = WORD_SLOTS + SHAPE_SLOTS
 DIMENSIONS = 32
 #: Non-zero places of a random vector, and how many words to each side count as company.
 PLACES, REACH = 2, 2
-#: Slots whose sums travel together.
-BLOCK = 512
+#: Slots whose sums travel together, and how many tasks' sums are added up at a time.
+BLOCK, MERGED_TASKS = 512, 512
 REMEMBERED_WORDS = 400_000
 
 #: The largest number of labelled documents that the network learns from.
@@ -52,7 +52,7 @@ class WordSlots(dict):
         shape = word
         for pattern, letter in zip(self.letters, "aA0"):
             shape = pattern.sub(letter, shape)
-        slots = self[word] = crc32(word.encode()) % WORD_SLOTS * SHAPE_SLOTS + crc32(shape[:32].encode()) % SHAPE_SLOTS
+        slots = self[word] = crc32(word.encode()) % WORD_SLOTS * SHAPE_SLOTS + crc32(shape.encode()) % SHAPE_SLOTS
         return slots
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +77,8 @@ def random_vectors() -> tuple[np.ndarray, np.ndarray]:
 def company_sums(texts: DataFrame) -> np.ndarray:
     """For every slot, the sum of the random vectors beside its words in the whole corpus.
 
-    Each task sends sums of a fixed size, and so is what the driver gets.
+    Each task sends sums of a fixed size, and so is what the driver gets. They are added
+    up in two steps, so that no group holds the sums of all tasks.
     """
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,17 +98,21 @@ def company_sums(texts: DataFrame) -> np.ndarray:
         blocks = total.reshape(-1, BLOCK * DIMENSIONS)
         filled = np.flatnonzero(blocks.any(axis=1))
         data = [blocks[i].tobytes() for i in filled]
-        yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int64()), pa.array(data, pa.binary())], names=["block", "sums"])
+        tasks = np.full(len(filled), TaskContext.get().partitionId() // MERGED_TASKS)
+        columns = [pa.array(filled, pa.int64()), pa.array(tasks, pa.int64()), pa.array(data, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["block", "tasks", "sums"])
 
-    def added(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def added(rows: pd.DataFrame, kind: type) -> pd.DataFrame:
         total = np.zeros(BLOCK * DIMENSIONS, np.int64)
         for data in rows["sums"]:
-            total += np.frombuffer(data, np.int32)
-        return pd.DataFrame({"block": [key[0]], "sums": [total.tobytes()]})
+            total += np.frombuffer(data, kind)
+        return pd.DataFrame({"block": rows["block"].iloc[:1], "sums": [total.tobytes()]})
 
     kind = "block long, sums binary"
+    parts = texts.mapInArrow(sums, "block long, tasks long, sums binary").groupBy("block", "tasks")
+    parts = parts.applyInPandas(lambda rows: added(rows, np.int32), kind).groupBy("block")
     found = np.zeros((SLOTS // BLOCK, BLOCK * DIMENSIONS))
-    for block, data in texts.mapInArrow(sums, kind).groupBy("block").applyInPandas(added, kind).collect():
+    for block, data in parts.applyInPandas(lambda rows: added(rows, np.int64), kind).collect():
         found[block] = np.frombuffer(data, np.int64)
     return found.reshape(SLOTS, DIMENSIONS)
 
