@@ -21,12 +21,11 @@ SYMBOL = "[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 #: Adaptive rules: how many quartile distances from the median are usual, the distance
-#: that always is (characters a word; symbols and repeated lines a word), the smallest
-#: group with a median of its own, and the smallest source whose quartiles count.
+#: that always is (characters a word; symbols and repeated lines a word), and the number of
+#: texts by which a group's trust in the wider group around it falls to a third.
 SPREADS = 6
 SLACK = {"word_length": 1.0, "symbols": 0.2, "repeated_lines": 0.05}
-MIN_GROUP = 200
-MIN_SOURCE = 20
+TRUSTED_TEXTS = 50
 #: Thresholds of so many groups, about 100 bytes each, are sent to every executor.
 BROADCAST_GROUPS = 100_000
 
@@ -98,12 +97,11 @@ def sketch_thresholds(docs: DataFrame, group: tuple[str, str], text_column: str
     """Lowest and highest usual value of each ratio, per language and source.
 
     A value is usual within ``SPREADS`` times the quartile distance on its side of the
-    median, and always within the ratio's ``SLACK``. The median is the group's own; the
-    quartile distance is the median one of the language's sources with ``MIN_SOURCE``
-    measured texts or more, the smaller of two. Only a language without such sources has
-    the distance of its merged sketches. A group with less than ``MIN_GROUP`` measured
-    texts takes the median of its language, or else median and distances of all
-    documents. Null languages and sources are groups like others.
+    group's median, and always within the ratio's ``SLACK``. The quartile distance is the
+    median one of the language's sources, each counted by its texts up to
+    ``TRUSTED_TEXTS``, so that neither a huge source nor many tiny ones set it. The fewer
+    texts a source has, the more it takes over the limits of its language, and a language
+    those of all documents. Null languages and sources are groups like others.
     """
     measures = docs.select(*group, *(c.alias(n) for n, c in _measures(text_or_empty(text_column), False).items()))
     ratios = _ratios(*(F.col(c) for c in ("words", "n_symbols", "n_dup_lines")))
@@ -112,34 +110,51 @@ def sketch_thresholds(docs: DataFrame, group: tuple[str, str], text_column: str
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(n).alias(n) for n in ratios)
     )
     sketches = cut_lineage(sketches)  # read twice below, from one pass over the texts
-    # Each group contributes to itself, to its language and to the whole, and can take any of them.
     language, source = (F.col(c) for c in group)
-    levels = [F.struct(F.lit(i).alias("level"), *parts) for i, parts in enumerate((
-        (language.alias("language"), source.alias("source")),
-        (language.alias("language"), F.lit(None).cast("string").alias("source")),
-        (F.lit(None).cast("string").alias("language"), F.lit(None).cast("string").alias("source")),
-    ))]
-    wide = sketches.withColumn("scope", F.explode(F.array(*levels)))
+    # Each group contributes to itself, to its language and to the whole.
+    levels = {
+        "own": F.struct(language.alias("language"), source.alias("source")),
+        "language": F.struct(language.alias("language"), F.lit(None).cast("string").alias("source")),
+        "all": F.struct(F.lit(None).cast("string").alias("language"), F.lit(None).cast("string").alias("source")),
+    }
+    scopes = F.array(*(F.struct(F.lit(name).alias("level"), scope.alias("of")) for name, scope in levels.items()))
+    wide = sketches.withColumn("scope", F.explode(scopes))
     merged = wide.groupBy("scope").agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(n).alias(n) for n in ratios))
     places = []
     for name in SLACK:
         low, middle, high = (F.kll_sketch_get_quantile_double(F.col(name), F.lit(q)) for q in (0.25, 0.5, 0.75))
         places += [middle.alias(name), (middle - low).alias(f"{name}_below"), (high - middle).alias(f"{name}_above")]
-    merged = cut_lineage(merged.select("scope", "n", *places))
+    merged = cut_lineage(merged.select("scope.level", "scope.of.*", "n", *places))
+
+    def at(level: str, *keys: str) -> DataFrame:
+        rows = merged.filter(F.col("level") == level)
+        return rows.select(*keys, *(F.col(c).alias(f"{level}_{c}") for c in ("n", *SLACK)))
+
     sides = [f"{name}_{side}" for name in SLACK for side in ("below", "above")]
-    sources = merged.filter((F.col("scope.level") == 0) & (F.col("n") >= MIN_SOURCE)).groupBy(F.col("scope.language").alias("of"))
-    shared = sources.agg(*(F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(c), F.lit(0.5)).alias(f"{c}_shared") for c in sides))
-    merged = merged.join(shared, F.col("scope.language").eqNullSafe(F.col("of")) & (F.col("scope.level") < 2), "left")
+    weight = F.least(F.col("n"), F.lit(TRUSTED_TEXTS))
+    # Rounded, so that the number of different distances stays small for any number of sources.
+    middles = [F.percentile(F.round(c, 3), F.lit(0.5), weight).alias(c) for c in sides]
+    spreads = merged.filter("level = 'own'").groupBy(F.col("language").alias("language_of")).agg(*middles)
+    by_language = at("language", "language").join(spreads, F.col("language").eqNullSafe(F.col("language_of"))).drop("language_of")
+    by_language = by_language.withColumnRenamed("language", "language_of").join(F.broadcast(at("all")))  # one row
+    own = at("own", "language", "source").join(by_language, F.col("language").eqNullSafe(F.col("language_of")))
+
+    def end(level: str, name: str, sign: int, wider: Column | None = None) -> Column:
+        side = F.col(f"{name}_{'below' if sign < 0 else 'above'}")
+        near = F.col(f"{level}_{name}") + sign * F.greatest(SPREADS * side, F.lit(SLACK[name]))
+        if wider is None:
+            return near
+        trust = F.exp(-F.col(f"{level}_n") / TRUSTED_TEXTS)
+        # While it is open which of the two is right, what either allows is usual.
+        return near + trust * (wider - near) + sign * 4 * trust * (1 - trust) * F.abs(wider - near)
+
     limits = []
-    for name, slack in SLACK.items():
-        below, above = (F.greatest(SPREADS * F.coalesce(f"{name}_{side}_shared", f"{name}_{side}"), F.lit(slack)) for side in ("below", "above"))
-        limits += [(F.col(name) - below).alias(f"{name}_from"), (F.col(name) + above).alias(f"{name}_to")]
-    merged = merged.select("scope", (F.when(F.col("n") >= MIN_GROUP, F.col("scope.level")).otherwise(9)).alias("rank"), *limits)
-    # Where even the whole is small, it is still the best there is.
-    rank = F.when((F.col("rank") == 9) & (F.col("scope.level") == 2), 3).otherwise(F.col("rank"))
-    usable = F.struct(rank.alias("rank"), *(f"{n}_{end}" for n in SLACK for end in ("from", "to")))
-    best = wide.select(*group, "scope").join(merged, "scope").groupBy(*group).agg(F.min(usable).alias("usual"))
-    return cut_lineage(best.select(*group, "usual"))
+    for name in SLACK:
+        for sign, label in ((-1, "from"), (1, "to")):
+            language_end = end("language", name, sign, end("all", name, sign))
+            limits.append(end("own", name, sign, language_end).alias(f"{name}_{label}"))
+    names = [F.col(c).alias(g) for c, g in zip(("language", "source"), group)]
+    return cut_lineage(own.select(*names, F.struct(*limits).alias("usual")))
 
 
 def judged(docs: DataFrame, text_column: str = "text", language: str = "lang", source: str = "source") -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,6 +52,16 @@ def test_thresholds_follow_the_source(spark):
     assert kept == set(range(600))
 
 
+@pytest.mark.parametrize("texts", [20, 60, 199, 200, 201])
+def test_clean_source_of_any_size_stays(spark, texts):
+    # Made-up sources: a large one of short words, and one whose words are all longer.
+    rows = [(i, " ".join(f"{'x' * 3}{(i * 7 + k) % 997:03d}" for k in range(80)), "en", "large") for i in range(600)]
+    rows += [(i, " ".join(f"{'y' * 9}{(i * 7 + k) % 997:03d}" for k in range(80)), "en", "other") for i in range(600, 600 + texts)]
+    rows.append((5000, " ".join(f"{'z' * 30}{k}" for k in range(80)), "en", "alone"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.passing(docs).collect()} == set(range(600 + texts))
+
+
 def test_source_full_of_junk_keeps_none_of_it(spark):
     draw = random.Random(4)  # all texts are made up for the test
 
