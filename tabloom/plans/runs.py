@@ -10,16 +10,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.operators import metrics
+from tabloom.operators.logistic import fit_logistic
 from tabloom.operators.models import materialize
 from tabloom.operators.ranking import average_rank, cumulative_share as cumulative_share_of
 from tabloom.operators.splits import stratified_folds
@@ -101,7 +98,8 @@ def normalized_rank_from(rows: DataFrame) -> DataFrame:
     """
     valued = ranked_value(rows)
     n = valued.groupBy(FILE).agg(F.count(F.lit(1)).alias("_n"))
-    ranks = average_rank(valued, [FILE], "value")
+    # Materialised, so that the join on it stands alone and a score of very many rows is split.
+    ranks = materialize(average_rank(valued, [FILE], "value"))
     return (
         valued.join(ranks, [FILE, "value"], "left")
         .join(n, FILE)
@@ -296,35 +294,19 @@ def log_spaced(lo: float, hi: float, n: int) -> list[float]:
 def logistic_stack_from(rows: DataFrame, cs: Sequence[float] | None = None, k: int = 5) -> DataFrame:
     """L2 logistic regression on out-of-fold normalised ranks, strength by k-fold accuracy.
 
-    ``C`` (inverse strength, per-sample loss summed) maps to MLlib's
-    ``regParam = 1 / (C * n)`` on its mean loss. Folds are stratified by label.
+    ``cs`` are inverse strengths, ten from 1e-4 to 1e4 by default. Folds are stratified by label.
     """
     cs = list(cs) if cs else log_spaced(1e-4, 1e4, 10)
-    ranks = normalized_rank_from(rows).join(rows.select(FILE, KEY, "kind", "run_name"), [FILE, KEY])
+    ranks = materialize(normalized_rank_from(rows).join(rows.select(FILE, KEY, "kind", "run_name"), [FILE, KEY]))
     train, runs = _by_file(ranks, "oof", "rank_norm")
     labels = rows.filter(F.col("kind") == "oof").groupBy(KEY).agg(F.max("TARGET").alias("label"))
-    train = train.join(labels, KEY).dropna().filter(F.col("label").isin(0, 1))
+    train = materialize(train.join(labels, KEY).dropna().filter(F.col("label").isin(0, 1)))
     feats = [f"x{i}" for i in range(len(runs))]
-    folds = stratified_folds(train, KEY, "label", k).select(KEY, F.col("fold").cast("int").alias("fold"))
-    train = VectorAssembler(inputCols=feats, outputCol="features").transform(train.join(folds, KEY))
-    train = train.withColumn("fold", F.col("fold") - 1).persist()
-    n = train.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", standardization=False, elasticNetParam=0.0)
-    grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * n) for c in cs]).build()
-    cv = CrossValidator(
-        estimator=lr,
-        estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy"),
-        foldCol="fold",
-        numFolds=k,
-        parallelism=4,
-    )
-    model = cv.fit(train).bestModel
-    train.unpersist()
+    folds = stratified_folds(train, KEY, "label", k).select(KEY, "fold")
+    fit = fit_logistic(materialize(train.join(folds, KEY)), feats, cs)
     test, scored_runs = _by_file(ranks, "test", "rank_norm")
     _check_runs(runs, scored_runs)
-    scored = model.transform(VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep").transform(test))
-    return scored.select(KEY, vector_to_array("probability")[1].alias("TARGET"))
+    return test.select(KEY, fit.probability(feats).alias("TARGET"))
 
 
 def run_logistic_stack(spark: SparkSession, base_dir: str) -> DataFrame:
