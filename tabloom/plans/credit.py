@@ -34,6 +34,7 @@ from tabloom.functions.columns import (
 )
 from tabloom.operators import profile
 from tabloom.operators.aggregate import spec_aggregate, spec_columns
+from tabloom.operators.drift import column_drift
 from tabloom.operators.ranking import exact_median
 from tabloom.operators.splits import stratified_folds
 from tabloom.sources.tables import known_applicants, read_table
@@ -100,6 +101,14 @@ def application_base(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def applicant_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far test applicants differ from train applicants, per column of the cleaned table."""
+    base = application_base(spark, base_dir)
+    columns = [c for c in base.columns if c not in (KEY, "TARGET", "_type")]
+    found = column_drift(base, F.col("_type") == "train", columns)
+    return found.toDF("feature", "missing_train", "missing_test", "drift")
+
+
 def org_income_median_from(base: DataFrame) -> DataFrame:
     """Exact interpolated median income per organisation type (exact text)."""
     rows = base.select(

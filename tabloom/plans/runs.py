@@ -7,18 +7,18 @@ These jobs score, rank, blend and stack those runs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.operators import metrics
 from tabloom.operators.logistic import fit_logistic
 from tabloom.operators.models import materialize
-from tabloom.operators.ranking import average_rank, cumulative_share as cumulative_share_of
+from tabloom.operators.ranking import average_rank, cumulative_share as cumulative_share_of, ordered_running_totals
 from tabloom.operators.splits import stratified_folds
 from tabloom.sources.predictions import (
     encoded_score,
@@ -313,6 +313,70 @@ def run_logistic_stack(spark: SparkSession, base_dir: str) -> DataFrame:
     return logistic_stack_from(distinct_rows(_predictions(spark, base_dir)))
 
 
+# ---------------------------------------------------------------------------
+# Comparing runs
+
+
+def compare_runs_from(rows: DataFrame) -> DataFrame:
+    """For every two out-of-fold files, whether one ranks defaults better beyond chance.
+
+    Both are judged on the applicants they share. A positive's place is the share of
+    negatives that score less, a negative's the share of positives that score more, equal
+    scores counting half. Their mean is the AUC, and the spread of the two files'
+    differences gives the standard error of the difference in AUC (DeLong's test).
+    """
+    oof = rows.filter(F.col("kind") == "oof")
+    valid = oof.filter(F.col("PREDICTION").isNotNull() & F.col("TARGET").isin(0, 1))
+    saved = F.struct(F.col(FILE).alias("file"), F.col("PREDICTION").alias("score"), F.col("TARGET").alias("label"))
+
+    def both(a: Column, b: Column) -> Column:
+        label = F.greatest(a["label"], b["label"]).alias("label")
+        return F.struct(a["file"].alias("file_a"), b["file"].alias("file_b"), a["score"].alias("a"), b["score"].alias("b"), label)
+
+    def paired(items: str, of: Callable[[Column, Column], Column]) -> Column:
+        def with_later(x: Column, i: Column) -> Column:
+            return F.transform(F.slice(items, i + 2, F.size(items)), lambda y: of(x, y))
+
+        return F.explode(F.flatten(F.transform(items, with_later)))
+
+    scores = valid.groupBy(KEY).agg(F.sort_array(F.collect_list(saved)).alias("saved"))
+    pairs = materialize(scores.select(paired("saved", both).alias("pair")).select("pair.*"))
+    placed, pair = pairs, ["file_a", "file_b"]
+    for side in ("a", "b"):
+        ones = [(F.col("label") == i).cast("long").alias(name) for i, name in enumerate(("neg", "pos"))]
+        totals = ordered_running_totals(pairs.select(*pair, side, *ones), pair, side, ["neg", "pos"])
+        below = F.try_divide(F.col("neg_before") + F.col("neg") / 2, F.col("neg_total"))
+        above = F.try_divide(F.col("pos_total") - F.col("pos_before") - F.col("pos") / 2, F.col("pos_total"))
+        # Materialised, so that the join on it stands alone and a score of very many rows is split.
+        places = materialize(totals.select(*pair, side, below.alias(f"{side}_below"), above.alias(f"{side}_above")))
+        placed = placed.join(places, [*pair, side])
+    positive = F.col("label") == 1
+    counted = placed.groupBy(*pair).agg(
+        F.count_if(positive).alias("n_pos"),
+        F.count_if(~positive).alias("n_neg"),
+        *(F.avg(F.when(positive, F.col(f"{side}_below"))).alias(f"auc_{side}") for side in ("a", "b")),
+        F.var_samp(F.when(positive, F.col("a_below") - F.col("b_below"))).alias("var_pos"),
+        F.var_samp(F.when(~positive, F.col("a_above") - F.col("b_above"))).alias("var_neg"),
+    )
+    names = oof.agg(F.sort_array(F.collect_set(FILE)).alias("files"))
+    every = names.select(paired("files", lambda x, y: F.struct(x.alias("file_a"), y.alias("file_b"))).alias("pair"))
+    diff = F.col("auc_a") - F.col("auc_b")
+    error = F.sqrt(F.try_divide(F.col("var_pos"), F.col("n_pos")) + F.try_divide(F.col("var_neg"), F.col("n_neg")))
+    return every.select("pair.*").join(counted, pair, "left").select(
+        *pair,
+        *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_pos", "n_neg")),
+        "auc_a",
+        "auc_b",
+        diff.alias("auc_diff"),
+        error.alias("std_error"),
+        F.try_divide(diff, error).alias("z"),
+    )
+
+
+def compare_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return compare_runs_from(distinct_rows(_predictions(spark, base_dir)))
+
+
 # ---------------------------------------------------------------------------
 # Feature importances of saved runs
 

@@ -7,6 +7,7 @@ SQL_JOBS = {
     "installment_features": (credit.installment_features, ["SK_ID_CURR"]),
     "application_base": (credit.application_base, ["SK_ID_CURR"]),
     "application_features": (credit.application_features, ["SK_ID_CURR"]),
+    "applicant_drift": (credit.applicant_drift, ["feature"]),
     "org_income_median": (credit.org_income_median, ["organization_type"]),
     "pos_cash_features": (credit.pos_cash_features, ["SK_ID_CURR"]),
     "open_loan_features": (credit.open_loan_features, ["SK_ID_CURR"]),
@@ -28,6 +29,7 @@ SQL_JOBS = {
     "average_precision": (runs.average_precision, ["file_name"]),
     "fold_score_summary": (runs.fold_score_summary, ["file_name"]),
     "write_oof_files": (runs.write_oof_files, ["file_name"]),
+    "compare_runs": (runs.compare_runs, ["file_a", "file_b"]),
     "cumulative_share": (runs.cumulative_share, ["run_name", "feature"]),
     "importance_cutoff": (runs.importance_cutoff, ["run_name"]),
     "select_low_importance": (runs.select_low_importance, ["run_name", "feature"]),
