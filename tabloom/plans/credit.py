@@ -35,6 +35,7 @@ from tabloom.functions.columns import (
 from tabloom.operators import profile
 from tabloom.operators.aggregate import spec_aggregate, spec_columns
 from tabloom.operators.drift import column_drift
+from tabloom.operators.encode import one_hot, with_binary_columns
 from tabloom.operators.ranking import exact_median
 from tabloom.operators.splits import stratified_folds
 from tabloom.sources.tables import known_applicants, read_table
@@ -151,8 +152,11 @@ def live_indicator_columns(columns: Sequence[str]) -> list[str]:
     return [c for c in columns if "FLAG_" in c and "FLAG_DOC" not in c and "_FLAG_" not in c]
 
 
-def application_features_from(base: DataFrame) -> DataFrame:
-    """The sixteen ``NEW_*`` applicant features over train and test together."""
+def application_features_from(base: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The sixteen ``NEW_*`` applicant features over train and test together.
+
+    They come after the columns of ``base`` named in ``keep``.
+    """
     docs = [c for c in base.columns if c.startswith("FLAG_DOCUMENT_")]
     live = live_indicator_columns(base.columns)
     ext = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
@@ -164,7 +168,7 @@ def application_features_from(base: DataFrame) -> DataFrame:
         KEY,
         "_type",
         "TARGET",
-        "ORGANIZATION_TYPE",
+        *dict.fromkeys([*keep, "ORGANIZATION_TYPE"]),
         ratio("AMT_CREDIT", "AMT_ANNUITY").alias("NEW_CREDIT_TO_ANNUITY_RATIO"),
         ratio("AMT_CREDIT", "AMT_GOODS_PRICE").alias("NEW_CREDIT_TO_GOODS_RATIO"),
         row_kurtosis(docs).alias("NEW_DOC_IND_KURT"),
@@ -190,6 +194,7 @@ def application_features_from(base: DataFrame) -> DataFrame:
         KEY,
         "_type",
         "TARGET",
+        *keep,
         "NEW_CREDIT_TO_ANNUITY_RATIO",
         "NEW_CREDIT_TO_GOODS_RATIO",
         "NEW_DOC_IND_KURT",
@@ -712,7 +717,6 @@ def pos_cash_block_from(pos: DataFrame) -> DataFrame:
 
 def credit_card_features_from(cards: DataFrame) -> DataFrame:
     """Card balances: one-hot statuses, then max, mean, sum and var of every column."""
-    from tabloom.operators.encode import one_hot
 
     rows = clean_tokens(cards).drop("SK_ID_PREV")
     vocab = fit_vocabulary(rows, string_columns(rows))
@@ -722,18 +726,27 @@ def credit_card_features_from(cards: DataFrame) -> DataFrame:
     return spec_aggregate(encoded, KEY, spec, "CC_", extra=[F.count(F.lit(1)).alias("CC_COUNT")])
 
 
-def encoded_applications(base: DataFrame) -> DataFrame:
-    """Applicant columns and ``NEW_*`` features with strings one-hot encoded."""
-    from tabloom.operators.encode import one_hot
+def encoded_applications(base: DataFrame, encoding: str = "one_hot") -> DataFrame:
+    """Applicant columns and ``NEW_*`` features with strings as numbers.
 
-    feats = application_features_from(base).drop("_type", "TARGET")
-    joined = base.join(feats, KEY)
-    strings = [c for c in string_columns(joined) if c != "_type"]
-    vocab = fit_vocabulary(joined, strings)
-    encoded, _ = one_hot(joined, vocab)
+    ``encoding`` is ``one_hot``, an indicator for each value, or ``binary``, the bits of
+    each value's code: about log2 as many columns.
+    """
+    if encoding not in ("one_hot", "binary"):
+        raise ValueError(f"unknown encoding {encoding!r}")
+    joined = application_features_from(base, [c for c in base.columns if c not in (KEY, "_type", "TARGET")])
+    strings = [c for c in string_columns(base) if c != "_type"]
+    if encoding == "binary":
+        return with_binary_columns(joined, strings)
+    encoded, _ = one_hot(joined, fit_vocabulary(base, strings))
     return encoded
 
 
+def applicant_matrix(spark: SparkSession, base_dir: str, encoding: str = "binary") -> DataFrame:
+    """All applicants as numbers: their own columns, the ``NEW_*`` features and encoded strings."""
+    return encoded_applications(application_base(spark, base_dir), encoding)
+
+
 def feature_matrix_from(tables: dict[str, DataFrame]) -> DataFrame:
     """One wide row per applicant: applicant features left-joined with every block.
 

@@ -91,3 +91,25 @@ def test_feature_matrix_has_each_applicant_once_with_the_values_of_its_blocks(sp
         }
     ).reindex(got.index)
     pd.testing.assert_frame_equal(got.astype(float), want.astype(float), check_names=False)
+
+
+def test_applicants_as_binary_codes(spark, sf001):
+    base = credit.application_base(spark, sf001).toPandas().set_index("SK_ID_CURR")
+    got = credit.applicant_matrix(spark, sf001)
+    assert [n for n, kind in got.dtypes if kind == "string"] == ["_type"]
+    got = got.toPandas().set_index("SK_ID_CURR").loc[base.index]
+    for column in ("NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE", "NAME_FAMILY_STATUS", "ORGANIZATION_TYPE"):
+        filled = base[column].fillna("__unknown__")
+        codes = {v: i + 1 for i, v in enumerate(sorted(filled.unique()))}
+        width = len(codes).bit_length()
+        bits = got[[f"{column}_{b}" for b in range(width)]].astype(str).agg("".join, axis=1)
+        assert (bits == filled.map(lambda v: format(codes[v], f"0{width}b"))).all()
+        assert f"{column}_{width}" not in got
+    features = credit.application_features(spark, sf001).toPandas().set_index("SK_ID_CURR").loc[base.index]
+    pd.testing.assert_series_equal(got["NEW_INC_BY_ORG"], features["NEW_INC_BY_ORG"])
+    pd.testing.assert_series_equal(got["AMT_CREDIT"], base["AMT_CREDIT"])
+
+
+def test_unknown_encoding_is_refused(spark, sf001):
+    with pytest.raises(ValueError):
+        credit.applicant_matrix(spark, sf001, "hashed")
