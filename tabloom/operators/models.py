@@ -1,20 +1,11 @@
-"""Cross-validated fitting with out-of-fold predictions, for any MLlib estimator.
-
-MLlib's ``CrossValidator`` scores parameter grids but returns no out-of-fold
-predictions, so :func:`cross_val_predict` runs the fold loop itself: for each
-fold it fits on the other folds and predicts the held-out fold and the scoring
-rows. Each fit is a distributed job over one materialised frame; predictions
-stay DataFrames and never reach the driver.
-"""
+"""Helpers for jobs that train models: stored frames and jobs side by side."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -46,52 +37,3 @@ def run_concurrently(tasks: Sequence[Callable[[], object]], parallelism: int = F
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(tasks))) as pool:
         return list(pool.map(lambda t: t(), tasks))
-
-
-@dataclass
-class FoldResult:
-    """Out-of-fold and scoring predictions of one cross-validated estimator."""
-
-    oof: DataFrame
-    scored: DataFrame
-    models: list = field(default_factory=list)
-
-
-def cross_val_predict(
-    train: DataFrame,
-    score: DataFrame | None,
-    make_estimator: Callable[[int], object],
-    id_col: str,
-    fold_col: str = "fold",
-    folds: Sequence[int] = (1, 2, 3, 4, 5),
-    prediction: Callable[[], Column] | None = None,
-    parallelism: int = FIT_PARALLELISM,
-) -> FoldResult:
-    """Fit one model per fold on the other folds; predict its fold and ``score``.
-
-    ``make_estimator(fold)`` returns a fresh estimator; ``prediction`` maps a
-    transformed frame to the predicted value (the ``prediction`` column by
-    default). Out-of-fold rows get ``(id, fold, prediction)``; scoring rows
-    get the mean over the fold models ``(id, prediction)``. Up to
-    ``parallelism`` fold models are fitted at the same time.
-    """
-    pred = prediction or (lambda: F.col("prediction"))
-    oof_parts, score_parts = [], []
-    models = run_concurrently(
-        [lambda f=f: make_estimator(f).fit(train.filter(F.col(fold_col) != f)) for f in folds], parallelism
-    )
-    for f, model in zip(folds, models):
-        held = model.transform(train.filter(F.col(fold_col) == f))
-        oof_parts.append(held.select(id_col, F.lit(f).alias(fold_col), pred().cast("double").alias("prediction")))
-        if score is not None:
-            score_parts.append(model.transform(score).select(id_col, pred().cast("double").alias("prediction")))
-    oof = oof_parts[0]
-    for p in oof_parts[1:]:
-        oof = oof.unionByName(p)
-    scored = None
-    if score_parts:
-        allp = score_parts[0]
-        for p in score_parts[1:]:
-            allp = allp.unionByName(p)
-        scored = allp.groupBy(id_col).agg(F.avg("prediction").alias("prediction"))
-    return FoldResult(oof=oof, scored=scored, models=models)

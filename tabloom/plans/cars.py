@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.ml.feature import RFormula, VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.operators import profile
-from tabloom.operators.encode import binary_codes, category_index_long, fit_category_indexers
-from tabloom.operators.models import cross_val_predict, materialize, run_concurrently
+from tabloom.operators import boosted_trees, profile
+from tabloom.operators.encode import binary_codes, category_index_long, with_binary_columns
+from tabloom.operators.least_squares import Terms, fit_least_squares
+from tabloom.operators.models import materialize, run_concurrently
 from tabloom.operators.splits import contiguous_fold, holdout_flag, seeded_positions
 from tabloom.sources.cars import CATEGORICAL, NUMERIC, typed_listings
 from tabloom.sources.predictions import output_dir
@@ -151,132 +153,99 @@ def modelling_frame(typed: DataFrame, k: int = K) -> DataFrame:
     return priced(typed).join(split, ID).join(folds, ID, "left")
 
 
-def cv_ols_on(frame: DataFrame, formula: str = DEFAULT_FORMULA, k: int = K):
-    """Five-fold least squares from a formula over a modelling frame.
+#: Trees of the price models. They stop by themselves, long before the last one.
+PRICE_TREES = boosted_trees.Settings(logistic=False, trees=2000, step=0.1, depth=4, least_weight=5.0)
+#: Training listings that only tell a model when to stop.
+STOP_SHARE = 0.1
 
-    Rows missing any used column are left out. Levels are fixed on all used
-    rows; ``C(x)`` drops the alphabetically first level (``RFormula`` drops the
-    last index, so levels are indexed descending).
-    """
-    label, cats, nums = parse_formula(formula)
-    used_cols = [label, *cats, *nums]
-    frame = frame.dropna(subset=used_cols).select(
-        ID, "split", "fold", F.col(label).cast("double").alias("target_value"),
-        *[F.col(c).cast("string").alias(c) for c in cats], *[F.col(c).cast("double").alias(c) for c in nums],
-    )
-    rf = RFormula(
-        formula="target_value ~ " + " + ".join([*cats, *nums]),
-        featuresCol="features",
-        labelCol="label",
-        stringIndexerOrderType="alphabetDesc",
-    )
-    design = materialize(rf.fit(frame).transform(frame).select(ID, "split", "fold", "features", "label"))
-    train = design.filter(F.col("split") == "train")
-    hold = design.filter(F.col("split") == "holdout")
-    return cross_val_predict(
-        train,
-        hold,
-        lambda f: LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, standardization=False),
-        ID,
-        folds=list(range(1, k + 1)),
-    )
 
+@dataclass(frozen=True)
+class Member:
+    """One price model: least squares with a formula, or else boosted trees.
 
-def long_predictions(result) -> DataFrame:
-    """``(id, kind, prediction)``: out-of-fold rows, then the fold-mean on the holdout."""
-    return result.oof.select(ID, F.lit("oof").alias("kind"), "prediction").unionByName(
-        result.scored.select(ID, F.lit("holdout").alias("kind"), "prediction")
-    )
+    Trees draw by ``seed``, and take categories as such or, with ``binary``, as the bits
+    of their values' codes.
+    """
 
+    family: str
+    number: int
+    formula: str | None = None
+    seed: int = SEED
+    binary: bool = False
 
-def cv_ols_formula_from(typed: DataFrame, formula: str = DEFAULT_FORMULA, k: int = K) -> DataFrame:
-    """Five-fold least squares from a formula with ``C()`` categorical terms."""
-    return long_predictions(cv_ols_on(modelling_frame(typed, k), formula, k))
 
+def tree_scores(frame: DataFrame, seeds: Sequence[int], binary: bool, k: int = K) -> DataFrame:
+    """``listing_id``, ``fold`` and ``scores``, a price for each seed. All seeds and folds train in shared passes.
 
-def cv_ols_formula(spark: SparkSession, base_dir: str, formula: str = DEFAULT_FORMULA) -> DataFrame:
-    return cv_ols_formula_from(typed_listings(spark, base_dir), formula)
+    A training listing gets the price of the model that left its fold out, a holdout
+    listing the mean of all folds' models.
+    """
+    numbers, strings = [c for c in NUMERIC if c != LABEL], CATEGORICAL
+    if binary:
+        others = set(frame.columns)
+        frame, strings = materialize(with_binary_columns(frame, CATEGORICAL)), []
+        numbers += [c for c in frame.columns if c not in others]
+    roles = []
+    for seed in seeds:
+        stops = F.pmod(F.xxhash64(ID, F.lit(seed)), F.lit(1000)) < 1000 * STOP_SHARE
+        role = F.when(stops, boosted_trees.STOPS).otherwise(boosted_trees.TRAINS)
+        roles += [F.when(F.col("fold") != f, role).otherwise(boosted_trees.LEFT_OUT) for f in range(1, k + 1)]
+    draws = [seed * k + f for seed in seeds for f in range(k)]
+    fitted = boosted_trees.train(frame, LABEL, F.array(*roles), draws, numbers, strings, PRICE_TREES)
+    own = f"coalesce(get(scores, i * {k} + cast(fold as int) - 1), aggregate(slice(scores, i * {k} + 1, {k}), 0D, (a, x) -> a + x) / {k})"
+    scored = fitted.margins(frame, [ID, "fold"])
+    return scored.select(ID, "fold", F.expr(f"transform(sequence(0, {len(seeds) - 1}), i -> {own})").alias("scores"))
+
+
+def formula_scores(frame: DataFrame, formulas: Sequence[str], k: int = K) -> DataFrame:
+    """``listing_id``, ``fold`` and ``scores``, a price for each formula, all fitted from one pass.
+
+    A price is null where the listing lacks something that the formula uses.
+    """
+    labels, *terms = zip(*map(parse_formula, formulas))
+    (label,) = set(labels)
+    return fit_least_squares(frame, label, "fold", k, [*map(Terms, *terms)]).scores(frame, "fold", [ID, "fold"])
 
 
-# Missing numeric inputs go to trees as this value, below every real one.
-MISSING_NUMERIC = -1.0e9
+def member_predictions(typed: DataFrame, members: Sequence[Member], k: int = K) -> DataFrame:
+    """Out-of-fold and holdout predictions of price models, in long form.
 
+    Columns: ``(listing_id, family, member, kind, prediction)``. All models share the
+    folds and the holdout.
+    """
+    frame = materialize(modelling_frame(typed, k))
+    by_formula = [m for m in members if m.formula is not None]
+    groups = [(by_formula, lambda: formula_scores(frame, [m.formula for m in by_formula], k))]
+    for binary in (False, True):
+        trees = [m for m in members if m.formula is None and m.binary == binary]
+        groups.append((trees, lambda trees=trees, binary=binary: tree_scores(frame, [m.seed for m in trees], binary, k)))
+    groups = [(own, scores) for own, scores in groups if own]
+    found = run_concurrently([lambda scores=scores: materialize(scores()) for _, scores in groups])
+    kind = F.when(F.col("fold").isNull(), "holdout").otherwise("oof").alias("kind")
+    parts = []
+    for (own, _), scores in zip(groups, found):
+        of = F.array(*[F.struct(F.lit(m.family).alias("family"), F.lit(m.number).alias("member")) for m in own])
+        rows = scores.select(ID, kind, F.posexplode("scores").alias("at", "prediction")).filter("prediction is not null")
+        parts.append(rows.withColumn("of", F.get(of, F.col("at"))).select(ID, "of.family", "of.member", "kind", "prediction"))
+    return reduce(DataFrame.unionByName, parts)
 
-def gbt_design(typed: DataFrame, k: int = K, binary: bool = False) -> tuple[DataFrame, list[str], int]:
-    """Feature vectors for the tree model: categoricals and filled numerics.
 
-    Categoricals enter as indices (nominal, split by category) or, with
-    ``binary``, as the bits of ``index + 1``, most significant first, each a
-    plain 0/1 column.
+def cv_ols_formula_from(typed: DataFrame, formula: str = DEFAULT_FORMULA, k: int = K) -> DataFrame:
+    """Five-fold least squares from a formula with ``C()`` categorical terms.
+
+    Listings that lack a column of the formula are left out. Levels are fixed on all
+    others; ``C(x)`` drops the alphabetically first.
     """
-    frame = modelling_frame(typed, k)
-    feats_num = [c for c in NUMERIC if c != LABEL]
-    model = fit_category_indexers(typed, CATEGORICAL)
-    max_levels = max(len(labels) for labels in model.labelsArray) + 1
-    indexed = model.transform(frame)
-    if binary:
-        cat_cols, cols = [], []
-        for c, labels in zip(CATEGORICAL, model.labelsArray):
-            width = (len(labels) + 1).bit_length()
-            code = F.col(f"{c}_index").cast("int") + 1
-            for b in range(width):
-                cat_cols.append(F.shiftright(code, width - 1 - b).bitwiseAND(1).cast("double").alias(f"{c}_bit{b}"))
-                cols.append(f"{c}_bit{b}")
-    else:
-        cat_cols, cols = [F.col(f"{c}_index") for c in CATEGORICAL], [f"{c}_index" for c in CATEGORICAL]
-    cols = cols + [f"_{c}" for c in feats_num]
-    indexed = indexed.select(
-        ID, "split", "fold", F.col(LABEL).cast("double").alias("label"),
-        *cat_cols,
-        *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMERIC)).alias(f"_{c}") for c in feats_num],
-    )
-    design = VectorAssembler(inputCols=cols, outputCol="features").transform(indexed)
-    return design.select(ID, "split", "fold", "label", "features"), cols, max_levels
-
-
-# Tree settings: shallow trees with larger steps fit the listing table better than
-# deep slow ones (out-of-fold error about 0.53 of the price deviation at 2,000 rows).
-GBT_ITERATIONS = 20
-GBT_STEP = 0.3
-GBT_DEPTH = 3
-GBT_MIN_ROWS_PER_NODE = 5
-
-
-def cv_gbt_on(design: DataFrame, max_levels: int, k: int = K, max_iter: int = GBT_ITERATIONS,
-              step: float = GBT_STEP, seed: int = SEED):
-    """Five-fold squared-error boosting on a materialized design; fold f uses ``seed + f``."""
-    train = design.filter(F.col("split") == "train")
-    hold = design.filter(F.col("split") == "holdout")
-    return cross_val_predict(
-        train,
-        hold,
-        lambda f: GBTRegressor(
-            featuresCol="features",
-            labelCol="label",
-            lossType="squared",
-            maxIter=max_iter,
-            stepSize=step,
-            maxDepth=GBT_DEPTH,
-            minInstancesPerNode=GBT_MIN_ROWS_PER_NODE,
-            featureSubsetStrategy="0.8",
-            maxBins=max(32, max_levels),
-            seed=seed + f,
-        ),
-        ID,
-        folds=list(range(1, k + 1)),
-    )
+    return member_predictions(typed, [Member("ols", 0, formula)], k).select(ID, "kind", "prediction")
 
 
-def cv_gbt_regressor_result(typed: DataFrame, k: int = K, max_iter: int = GBT_ITERATIONS, step: float = GBT_STEP):
-    design, cols, max_levels = gbt_design(typed, k)
-    design = materialize(design)
-    return cv_gbt_on(design, max_levels, k, max_iter, step), design
+def cv_ols_formula(spark: SparkSession, base_dir: str, formula: str = DEFAULT_FORMULA) -> DataFrame:
+    return cv_ols_formula_from(typed_listings(spark, base_dir), formula)
 
 
 def cv_gbt_regressor_from(typed: DataFrame, k: int = K) -> DataFrame:
     """Five-fold boosted-tree price regressor: out-of-fold and averaged holdout predictions."""
-    result, _ = cv_gbt_regressor_result(typed, k)
-    return long_predictions(result)
+    return member_predictions(typed, [Member("gbt", 0)], k).select(ID, "kind", "prediction")
 
 
 def cv_gbt_regressor(spark: SparkSession, base_dir: str, errors_path: str | None = None) -> DataFrame:
@@ -285,35 +254,24 @@ def cv_gbt_regressor(spark: SparkSession, base_dir: str, errors_path: str | None
     The JSON lines hold the RMSE per fold, pooled over out-of-fold rows and on the holdout.
     """
     typed = typed_listings(spark, base_dir)
-    predictions = materialize(cv_gbt_regressor_from(typed))
+    predictions = cv_gbt_regressor_from(typed)
     price_errors(predictions, typed).coalesce(1).write.json(errors_path or output_dir(spark, "price-errors"))
     return predictions
 
 
-def price_errors(predictions: DataFrame, typed: DataFrame, k: int = K, folds: DataFrame | None = None) -> DataFrame:
-    """RMSE per fold, pooled over out-of-fold rows, and on the holdout.
-
-    ``folds`` is the fold assignment of :func:`kfold_from`, computed here when
-    not given.
-    """
-    folds = folds if folds is not None else kfold_from(typed, k)
-    p = predictions.join(priced(typed).select(ID, F.col(LABEL).cast("double").alias("label")), ID).join(folds, ID, "left")
-    err = F.pow(F.col("label") - F.col("prediction"), 2)
-    per_fold = p.filter(F.col("kind") == "oof").groupBy(F.concat(F.lit("fold_"), F.col("fold").cast("string")).alias("scope")).agg(
-        F.sqrt(F.avg(err)).alias("rmse"), F.count(F.lit(1)).alias("n")
-    )
-    pooled = p.groupBy(F.when(F.col("kind") == "oof", F.lit("oof")).otherwise(F.lit("holdout")).alias("scope")).agg(
-        F.sqrt(F.avg(err)).alias("rmse"), F.count(F.lit(1)).alias("n")
-    )
-    return per_fold.unionByName(pooled)
+def price_errors(predictions: DataFrame, typed: DataFrame, k: int = K, by: Sequence[str] = ()) -> DataFrame:
+    """RMSE per fold, pooled over out-of-fold rows, and on the holdout, for each value of ``by``."""
+    labels = priced(typed).select(ID, F.col(LABEL).cast("double").alias("label")).join(kfold_from(typed, k), ID, "left")
+    scopes = F.when(F.col("kind") == "oof", F.array(F.lit("oof"), F.concat(F.lit("fold_"), F.col("fold").cast("string"))))
+    scopes = scopes.otherwise(F.array(F.lit("holdout")))
+    off = predictions.join(labels, ID).select(*by, F.explode(scopes).alias("scope"), (F.col("label") - F.col("prediction")).alias("off"))
+    return off.groupBy(*by, "scope").agg(F.sqrt(F.avg(F.col("off") * F.col("off"))).alias("rmse"), F.count("*").alias("n"))
 
 
 # ---------------------------------------------------------------------------
 # Ensembles
 
 MEMBERS = 15
-# Members fitted at once; each also fits its folds side by side.
-MEMBER_PARALLELISM = 4
 # Column pools of the least-squares members: the measurements and categories of
 # the listing table that carry no missing values.
 OLS_NUMERIC_POOL = [
@@ -340,39 +298,16 @@ def ensemble_plan(members: int = MEMBERS, seed: int = SEED) -> tuple[list[bool],
     return binary, formulas
 
 
-def price_ensemble_from(typed: DataFrame, members: int = MEMBERS, k: int = K, parallelism: int = MEMBER_PARALLELISM) -> DataFrame:
-    """Out-of-fold and holdout predictions of every ensemble member, in long form.
-
-    Tree member i is the five-fold boosted regressor with seed ``i``, on
-    indexed or binary-coded categoricals by the member's draw; least-squares
-    member i fits its drawn formula. All members share the folds and holdout,
-    the two tree designs are built once, and members are fitted side by side.
-    Columns: ``(listing_id, family, member, kind, prediction)``.
-    """
+def ensemble_members(members: int = MEMBERS) -> list[Member]:
+    """``members`` tree models, each with its own seed, and as many least-squares models."""
     binary, formulas = ensemble_plan(members)
-    designs = {}
-    for flag in sorted(set(binary)):
-        design, _, max_levels = gbt_design(typed, k, binary=flag)
-        designs[flag] = (materialize(design), max_levels)
-    frame = materialize(modelling_frame(typed, k))
+    trees = [Member("tree", i, seed=i, binary=flag) for i, flag in enumerate(binary)]
+    return trees + [Member("ols", i, formula) for i, formula in enumerate(formulas)]
 
-    def tree(i: int) -> DataFrame:
-        design, max_levels = designs[binary[i]]
-        return long_predictions(cv_gbt_on(design, max_levels, k, seed=i))
 
-    def ols(i: int) -> DataFrame:
-        return long_predictions(cv_ols_on(frame, formulas[i], k))
-
-    tasks = [lambda i=i: ("tree", i, tree(i)) for i in range(members)]
-    tasks += [lambda i=i: ("ols", i, ols(i)) for i in range(members)]
-    parts = [
-        df.select(ID, F.lit(family).alias("family"), F.lit(i).alias("member"), "kind", "prediction")
-        for family, i, df in run_concurrently(tasks, parallelism)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def price_ensemble_from(typed: DataFrame, members: int = MEMBERS, k: int = K) -> DataFrame:
+    """Out-of-fold and holdout predictions of every ensemble member, in long form."""
+    return member_predictions(typed, ensemble_members(members), k)
 
 
 def car_price_ensemble(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -410,25 +345,13 @@ def price_blends_from(members: DataFrame, typed: DataFrame, n_members: int = MEM
         .pivot("key", keys)
         .agg(F.first("prediction"))
     )
-    labels = priced(typed).select(ID, F.col(LABEL).cast("double").alias("label"))
-    train = materialize(wide.filter(F.col("kind") == "oof").join(labels, ID))
-    hold = wide.filter(F.col("kind") == "holdout")
-    stacks = []
-    for name, families in BLEND_SETS.items():
-        feats = [c for c in keys if c.split("_")[0] in families]
-        fit_rows = VectorAssembler(inputCols=feats, outputCol="features").transform(train.dropna(subset=["label", *feats]))
-        model = LinearRegression(
-            featuresCol="features", labelCol="label", solver="normal", regParam=0.0, standardization=False
-        ).fit(fit_rows)
-        coef = model.coefficients.toArray()
-        fitted = F.lit(float(model.intercept))
-        for c, w in zip(feats, coef):
-            fitted = fitted + F.lit(float(w)) * F.col(c)
-        stacks.append(hold.select(ID, F.lit(f"stack_{name}").alias("method"), "kind", fitted.alias("prediction")))
-    out = means[0]
-    for p in means[1:] + stacks:
-        out = out.unionByName(p)
-    return out
+    wide = materialize(wide.join(priced(typed).select(ID, F.col(LABEL)), ID).withColumn("fold", F.when(F.col("kind") == "oof", 1)))
+    sets = [Terms([], [c for c in keys if c.split("_")[0] in families]) for families in BLEND_SETS.values()]
+    stacks = fit_least_squares(wide, LABEL, "fold", 1, sets).scores(wide.filter("kind = 'holdout'"), "fold", [ID, "kind"])
+    names = F.array(*[F.lit(f"stack_{name}") for name in BLEND_SETS])
+    stacked = stacks.select(ID, "kind", F.posexplode("scores").alias("at", "prediction"))
+    means.append(stacked.select(ID, F.get(names, F.col("at")).alias("method"), "kind", "prediction"))
+    return reduce(DataFrame.unionByName, means)
 
 
 def car_price_blend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -444,17 +367,11 @@ def car_price_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     ``holdout``. Stacks have holdout rows only.
     """
     typed = typed_listings(spark, base_dir)
-    folds = materialize(kfold_from(typed))
-    parts = [
-        price_errors(cv_gbt_regressor_from(typed), typed, folds=folds).select(F.lit("gbt").alias("model"), "*"),
-        price_errors(cv_ols_formula_from(typed), typed, folds=folds).select(F.lit("ols").alias("model"), "*"),
-    ]
-    blends = materialize(price_blends_from(price_ensemble_from(typed), typed))
-    methods = [f"{kind}_{name}" for kind in ("mean", "stack") for name in BLEND_SETS]
-    for m in methods:
-        rows = blends.filter(F.col("method") == m).select(ID, "kind", "prediction")
-        parts.append(price_errors(rows, typed, folds=folds).select(F.lit(m).alias("model"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    single = [Member("gbt", 0), Member("least_squares", 0, DEFAULT_FORMULA)]
+    found = materialize(member_predictions(typed, ensemble_members() + single))
+    alone = F.when(F.col("family") == "gbt", "gbt").when(F.col("family") == "least_squares", "ols")
+    blends = price_blends_from(found.filter(alone.isNull()), typed)
+    scored = blends.withColumnRenamed("method", "model").unionByName(
+        found.filter(alone.isNotNull()).select(ID, alone.alias("model"), "kind", "prediction")
+    )
+    return price_errors(scored, typed, by=["model"])
