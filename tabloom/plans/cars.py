@@ -154,7 +154,9 @@ def modelling_frame(typed: DataFrame, k: int = K) -> DataFrame:
 
 
 #: Trees of the price models. They stop by themselves, long before the last one.
-PRICE_TREES = boosted_trees.Settings(logistic=False, trees=2000, step=0.1, depth=4, least_weight=5.0)
+PRICE_TREES = boosted_trees.Settings(
+    logistic=False, trees=2000, step=0.3, depth=3, least_weight=5.0, patience=6, least_fall=0.005
+)
 #: Training listings that only tell a model when to stop.
 STOP_SHARE = 0.1
 
