@@ -179,3 +179,21 @@ def test_price_blends_match_pandas_means_and_numpy_stacks(spark, sf01):
         np.testing.assert_allclose(mine.loc[exp_hold.index].values, exp_hold.values, rtol=1e-4)
     errs = cars.price_errors(got[got.method == "stack_all"].pipe(spark.createDataFrame), typed).toPandas()
     assert list(errs.scope) == ["holdout"]
+
+
+def test_blends_store_one_row_per_listing(spark, monkeypatch):
+    typed = spark.range(40).selectExpr("id as listing_id", "100.0 + id * id as price")
+    kind = F.when(F.col("listing_id") % 4 == 0, "holdout").otherwise("oof").alias("kind")
+    parts = []
+    for i, family in enumerate(("tree", "ols")):
+        scores = F.array(F.col("price") + 8 * i, F.when(F.col("listing_id") != 5, F.col("listing_id") + 2.0 * i))
+        rows = typed.select("listing_id", F.lit(family).alias("family"), F.posexplode(scores).alias("member", "prediction"), kind)
+        parts.append(rows.filter("prediction is not null"))
+    stored = []
+    monkeypatch.setattr(cars, "materialize", lambda df: stored.append(df.count()) or df)
+    got = cars.price_blends_from(parts[0].union(parts[1]), typed, n_members=2).toPandas().set_index(["method", "listing_id"]).prediction
+    assert max(stored) == 40
+    assert got["mean_tree", 3] == pytest.approx((109 + 3) / 2)
+    assert got["mean_all", 5] == pytest.approx((125 + 133) / 2)
+    assert got["stack_ols", 8] == pytest.approx(164)
+    assert len(got) == 3 * 40 + 3 * 10
